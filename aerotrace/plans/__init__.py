@@ -31,4 +31,6 @@ def reference_sql(name: str) -> str:
     def expand(match: re.Match) -> str:
         return (SQL_DIR / f"{match.group(1)}_cte.sql").read_text().strip()
 
-    return _FRAGMENT.sub(expand, text)
+    while _FRAGMENT.search(text):
+        text = _FRAGMENT.sub(expand, text)
+    return text
