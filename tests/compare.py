@@ -27,10 +27,14 @@ def _norm(value):
         if math.isnan(value):
             return None
         return round(value, 6)
+    if hasattr(value, "tolist"):
+        return _norm(value.tolist())
     if hasattr(value, "item"):
         return _norm(value.item())
     if isinstance(value, pd.Timestamp):
         return value.date()
+    if isinstance(value, dict):
+        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     try:
