@@ -23,29 +23,37 @@ def file_validation_report(raw: DataFrame) -> DataFrame:
     """Per source file: line, header, repeat, short, late and missing-carrier
     counts and the date range of its lines.
 
-    Lines are first reduced to one row per (src_file, src_line) with its
-    number of copies, then summed per file.
+    Each line is first reduced to fixed-width flags, then to one row per
+    (src_file, src_line) with its number of copies (copies are identical, so
+    any copy's flags do), then summed per file.  Fixed-width buffers keep
+    both steps in hash aggregation with map-side partial results.
     """
-    per_line = raw.groupBy(*LINE_KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("year").alias("year"),
-        F.first("arr_time_blk").alias("arr_time_blk"),
-        F.first("fl_date").alias("fl_date_text"),
-        F.first("carrier").alias("carrier"),
-    )
     header = F.col("year").eqNullSafe(F.lit("YEAR"))
     body = ~header
-    date = parse_flight_date("fl_date_text")
-    late = body & (_months(date) < _months(file_month("src_file")))
+    date = parse_flight_date("fl_date")
+    flags = raw.select(
+        *LINE_KEY,
+        header.alias("is_header"),
+        (body & F.col("arr_time_blk").isNull()).alias("is_short"),
+        F.coalesce(body & (_months(date) < _months(file_month("src_file"))), F.lit(False))
+        .alias("is_late"),
+        (body & F.col("carrier").isin("NULL", "")).alias("no_carrier"),
+        F.when(body, date).alias("body_date"),
+    )
+    per_line = flags.groupBy(*LINE_KEY).agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.max(c).alias(c) for c in ["is_header", "is_short", "is_late", "no_carrier", "body_date"]],
+    )
     return per_line.groupBy("src_file").agg(
         F.sum("copies").cast("bigint").alias("lines"),
-        F.sum(F.when(header, F.col("copies")).otherwise(F.lit(0))).cast("bigint").alias("header_lines"),
+        F.sum(F.when(F.col("is_header"), F.col("copies")).otherwise(F.lit(0)))
+        .cast("bigint").alias("header_lines"),
         (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_lines"),
-        F.count_if(body & F.col("arr_time_blk").isNull()).alias("short_lines"),
-        F.count_if(F.coalesce(late, F.lit(False))).alias("late_lines"),
-        F.count_if(body & F.col("carrier").isin("NULL", "")).alias("missing_carrier_lines"),
-        F.min(F.when(body, date)).alias("first_date"),
-        F.max(F.when(body, date)).alias("last_date"),
+        F.count_if(F.col("is_short")).alias("short_lines"),
+        F.count_if(F.col("is_late")).alias("late_lines"),
+        F.count_if(F.col("no_carrier")).alias("missing_carrier_lines"),
+        F.min("body_date").alias("first_date"),
+        F.max("body_date").alias("last_date"),
     )
 
 
