@@ -72,27 +72,6 @@ def write_flights_table(raw: DataFrame, table_dir: str, quarantine_dir: str) ->
     fl.rejected_lines(raw).write.mode("overwrite").parquet(quarantine_dir)
 
 
-# Reports written by ``run_flight_reports``, in order, with the columns the
-# shared flights table must carry for them.
-BATCH_REPORTS = [
-    "city_traffic_by_month",
-    "flights_per_day",
-    "departure_blocks_by_month",
-    "flights_per_carrier",
-    "delayed_per_carrier",
-    "on_time_per_carrier",
-    "delay_cause_counts",
-    "delay_cause_minutes",
-    "airport_traffic_by_day",
-    "busiest_routes",
-    "routes_by_month",
-    "route_delay_rate",
-    "airport_delay_rate",
-    "airport_totals",
-    "airport_locations",
-]
-
-
 def _batch_reports(flights: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
     study = fl.in_study_years(flights)
     totals = traffic.airport_totals(flights)
@@ -123,7 +102,8 @@ def run_flight_reports(raw: DataFrame, airports: DataFrame, out_dir: str) -> Dat
     checkpoint folder, so the fifteen reports scan that compact table
     instead of re-reading and re-de-duplicating the raw files, and a lost
     executor does not send them back to the raw input.  Each report is
-    small; it is cached, counted and written.  Returns (report, rows).
+    small; it is cached, counted and written.  Airport locations are also
+    written as GeoJSON Point features.  Returns (report, rows).
     """
     spark = raw.sparkSession
     ensure_checkpoint_dir(spark)
@@ -138,6 +118,10 @@ def run_flight_reports(raw: DataFrame, airports: DataFrame, out_dir: str) -> Dat
         report = report.persist()
         rows = report.count()
         sinks.sink_csv(report, os.path.join(out_dir, name))
+        if name == "airport_locations":
+            sinks.sink_geojson_points(
+                report, "longitude", "latitude", os.path.join(out_dir, "airport_locations_geojson")
+            )
         report.unpersist()
         counts.append((name, rows))
     return spark.createDataFrame(counts, "report string, rows bigint")
