@@ -26,7 +26,8 @@ def parse_flight_date(text: Column | str) -> Column:
     """Flight date from 'YYYY-MM-DD' or 'M/D/YYYY 12:00:00 AM'.
 
     Anything else, and names of days that do not exist ('2015-02-30'), give
-    null.
+    null.  The layout is checked with a regular expression before the
+    (strict) date parser runs, so mismatched text never reaches it.
     """
     t = _col(text)
     return (
@@ -39,13 +40,18 @@ def parse_flight_date(text: Column | str) -> Column:
 
 
 def lenient_double(text: Column | str) -> Column:
-    """Numeric text to double: '-7.00' is -7.0; '' or junk is null."""
-    return _col(text).try_cast("double")
+    """Numeric text to double: '-7.00' is -7.0; '' or junk is null.
+
+    Blank text, the common non-number in these files, is tested first: a
+    failing ``try_cast`` is far slower than a comparison.
+    """
+    t = _col(text)
+    return F.when(t != F.lit(""), t.try_cast("double"))
 
 
 def lenient_int(text: Column | str) -> Column:
     """Numeric text to int through double: '1.00' is 1; '' or junk is null."""
-    return _col(text).try_cast("double").try_cast("int")
+    return lenient_double(text).try_cast("int")
 
 
 def null_if_text_null(text: Column | str) -> Column:
