@@ -53,11 +53,23 @@ def pivot_dates(long: DataFrame, key: list[str], value_col: str, dates: list[dt.
 
 
 def unpivot_dates(wide: DataFrame, key: list[str], value_name: str) -> DataFrame:
-    """Back from ``dYYYYMMDD`` columns to (key, fl_date, value), nulls dropped."""
+    """Back from ``dYYYYMMDD`` columns to (key, fl_date, value), nulls dropped.
+
+    Each row's cells become an array of (date, value) structs that is
+    inlined: one generator pass, which compiles to far less code than an
+    expand over a thousand projections.
+    """
     date_cols = [c for c in wide.columns if c not in key]
-    long = wide.unpivot(key, date_cols, "_date_col", value_name)
-    return long.filter(F.col(value_name).isNotNull()).select(
-        *key,
-        F.to_date(F.substring(F.col("_date_col"), 2, 8), "yyyyMMdd").alias("fl_date"),
-        value_name,
+    if not date_cols:
+        empty = F.array().cast(f"array<struct<fl_date:date,{value_name}:bigint>>")
+        return wide.select(*key, F.inline(empty))
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(dt.datetime.strptime(c[1:], "%Y%m%d").date()).alias("fl_date"),
+                F.col(c).alias(value_name),
+            )
+            for c in date_cols
+        ]
     )
+    return wide.select(*key, F.inline(cells)).filter(F.col(value_name).isNotNull())
