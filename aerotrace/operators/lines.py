@@ -1,8 +1,9 @@
 """Line-level checks: per-file validation, late reports and corrections.
 
-Work that needs both "count each line once" and "per flight" partitions the
-lines by the flight key once; the per-line de-duplication and the per-flight
-aggregate then run inside those partitions without another shuffle.
+Lines are counted once by aggregating on (src_file, src_line) first, with
+partial aggregation in the map tasks, so repeated loads of a line never
+pile up in one task; per-file and per-flight results are then aggregates of
+those distinct lines.
 """
 
 from __future__ import annotations
@@ -58,14 +59,16 @@ def file_validation_report(raw: DataFrame) -> DataFrame:
 
 
 def _flight_versions(raw: DataFrame, *extra: str) -> DataFrame:
-    """Accepted lines, one row per distinct line, partitioned by flight."""
+    """Accepted lines, one row per distinct line.
+
+    De-duplication is an aggregate with map-side partial results, so even a
+    line loaded a very large number of times collapses inside the map tasks
+    before anything is shuffled.
+    """
     lines = good_lines(raw).select(*FLIGHT_KEY, *LINE_KEY, *extra)
-    partitioned = lines.repartition(*FLIGHT_KEY)
     if not extra:
-        return partitioned.distinct()
-    return partitioned.groupBy(*FLIGHT_KEY, *LINE_KEY).agg(
-        *[F.first(c).alias(c) for c in extra]
-    )
+        return lines.distinct()
+    return lines.groupBy(*FLIGHT_KEY, *LINE_KEY).agg(*[F.first(c).alias(c) for c in extra])
 
 
 def late_reported_flights(raw: DataFrame) -> DataFrame:
