@@ -103,8 +103,11 @@ def hop_distances(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     ensure_checkpoint_dir(spark)
     adjacency = edges.select(F.col("src").alias("target"), F.col("dst").alias("next")).distinct()
     adjacency = adjacency.checkpoint()
-    start = graph_vertices(edges).select(
-        F.col("id").alias("source"), F.col("id").alias("target"), F.lit(0).alias("hops")
+    start = (
+        adjacency.select(F.explode(F.array("target", "next")).alias("id"))
+        .distinct()
+        .select(F.col("id").alias("source"), F.col("id").alias("target"),
+                F.lit(0).alias("hops"))
     )
     visited = start.checkpoint()
     frontier = visited
