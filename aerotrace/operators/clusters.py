@@ -1,18 +1,20 @@
 """Clustering airports by coordinates.
 
 * k-means: Spark MLlib's distributed k-means (k-means|| initialisation).
-* Density clusters (DBSCAN semantics): neighbours within ``eps`` are found
-  with an equi-join on grid cells of side ``eps`` (each point meets only the
-  points of its own and the eight surrounding cells), core points have at
-  least ``min_points`` neighbours (themselves included), clusters are the
-  connected components of core points linked within ``eps``, found by
+* Density clusters (DBSCAN semantics): core points have at least
+  ``min_points`` points within ``eps`` (themselves included), clusters are
+  the connected components of core points linked within ``eps``, found by
   iterated minimum-label propagation, and a non-core point within ``eps``
   of a core point joins that core point's cluster (the smallest such
-  cluster id).  Other points are noise.
+  cluster id).  Other points are noise.  Neighbours are found with
+  equi-joins on grid cells; dense cells are handled as a whole (see
+  ``density_clusters``).
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -35,28 +37,27 @@ def kmeans_clusters(
     return clustered.unionByName(missing)
 
 
-def _cell(c: str, eps: float) -> F.Column:
-    return F.floor(F.col(c) / F.lit(eps)).cast("bigint")
+def _cell(c: str, side: float) -> F.Column:
+    return F.floor(F.col(c) / F.lit(side)).cast("bigint")
 
 
-def eps_neighbours(points: DataFrame, id_col: str, x_col: str, y_col: str, eps: float) -> DataFrame:
-    """All (a, b) with distance(a, b) <= eps, a == b included."""
-    located = points.filter(F.col(x_col).isNotNull() & F.col(y_col).isNotNull()).select(
-        F.col(id_col).alias("pid"), F.col(x_col).alias("x"), F.col(y_col).alias("y")
-    )
-    home = located.withColumns({"cx": _cell("x", eps), "cy": _cell("y", eps)})
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    probes = home.select(
-        F.col("pid").alias("a"), F.col("x").alias("ax"), F.col("y").alias("ay"),
-        F.inline(offsets), "cx", "cy",
-    ).select("a", "ax", "ay", (F.col("cx") + F.col("dx")).alias("cx"),
+def _offsets(reach: int) -> F.Column:
+    return F.array(*[
+        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+        for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)
+    ])
+
+
+def _near(probes: DataFrame, targets: DataFrame, eps: float, reach: int) -> DataFrame:
+    """(a, b) pairs within eps, probing the cells around each ``a``."""
+    carried = [c for c in probes.columns if c not in ("cx", "cy")]
+    shifted = probes.select(
+        *carried, F.inline(_offsets(reach)), "cx", "cy"
+    ).select(*carried, (F.col("cx") + F.col("dx")).alias("cx"),
              (F.col("cy") + F.col("dy")).alias("cy"))
-    others = home.select(F.col("pid").alias("b"), F.col("x").alias("bx"),
-                         F.col("y").alias("by"), "cx", "cy")
-    pairs = probes.join(others, ["cx", "cy"])
+    pairs = shifted.join(targets, ["cx", "cy"])
     dist2 = (F.col("ax") - F.col("bx")) ** 2 + (F.col("ay") - F.col("by")) ** 2
-    return pairs.filter(dist2 <= F.lit(eps * eps)).select("a", "b")
+    return pairs.filter(dist2 <= F.lit(eps * eps))
 
 
 def density_clusters(
@@ -68,25 +69,80 @@ def density_clusters(
     min_points: int = 4,
     max_rounds: int = 10_000,
 ) -> DataFrame:
-    """Each row with ``cluster`` (smallest core id of its cluster, null for
-    noise), ``is_core`` and ``is_noise``.  ``id_col`` must be unique."""
+    """Each row with ``cluster`` (smallest id among the core points of its
+    cluster, null for noise), ``is_core`` and ``is_noise``.
+
+    Grid cells have side eps / sqrt(2), so any two points of one cell are
+    within eps.  A cell holding at least ``min_points`` points is therefore
+    all core and connected, and needs no point pairs at all; its points act
+    as one node.  Pairs are formed only for points of sparse cells (fewer
+    than ``min_points`` each) against the 5 x 5 cells around them, and
+    between points of neighbouring dense cells, to link cells.  ``id_col``
+    must be unique.
+    """
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
-    pairs = eps_neighbours(points, id_col, x_col, y_col, eps).checkpoint()
-    cores = (
-        pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") >= min_points)
-        .select(F.col("a").alias("core"))
+    # a hair under eps / sqrt(2), so rounding cannot put two points more
+    # than eps apart into one cell; two cells still span more than eps
+    side = eps / math.sqrt(2.0) * (1.0 - 1e-12)
+    located = points.filter(F.col(x_col).isNotNull() & F.col(y_col).isNotNull()).select(
+        F.col(id_col).alias("pid"), F.col(x_col).alias("x"), F.col(y_col).alias("y"),
+        _cell(x_col, side).alias("cx"), _cell(y_col, side).alias("cy"),
+    )
+    cell_sizes = located.groupBy("cx", "cy").agg(
+        F.count(F.lit(1)).alias("cell_n"), F.min("pid").alias("cell_min")
+    )
+    pts = located.join(cell_sizes, ["cx", "cy"]).withColumn(
+        "dense", F.col("cell_n") >= min_points
     ).checkpoint()
+    node_of = F.when(
+        F.col("dense"), F.concat(F.lit("cell:"), F.col("cx").cast("string"), F.lit(":"),
+                                 F.col("cy").cast("string"))
+    )
+    targets = pts.select(
+        F.col("pid").alias("b"), F.col("x").alias("bx"), F.col("y").alias("by"), "cx", "cy",
+        F.col("dense").alias("b_dense"), node_of.alias("b_cell"),
+    )
+    sparse = pts.filter(~F.col("dense")).select(
+        F.col("pid").alias("a"), F.col("x").alias("ax"), F.col("y").alias("ay"), "cx", "cy"
+    )
+    # neighbours of sparse points (self included): bounded per point by the
+    # sparse cells around it plus the dense cells it touches
+    sparse_pairs = _near(sparse, targets, eps, 2).select("a", "b", "b_dense", "b_cell").checkpoint()
+    sparse_core = (
+        sparse_pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") >= min_points).select(F.col("a").alias("pid"))
+    )
+    core_node = (
+        pts.filter(F.col("dense")).select("pid", node_of.alias("node"), F.col("cell_min").alias("seed"))
+        .unionByName(sparse_core.select("pid", F.concat(F.lit("pt:"), F.col("pid")).alias("node"),
+                                        F.col("pid").alias("seed")))
+    ).checkpoint()
+    nodes = core_node.groupBy("node").agg(F.min("seed").alias("label"))
+    # links: sparse core to any core neighbour, and dense cell to dense cell
+    core_b = core_node.select(F.col("pid").alias("b"), F.col("node").alias("b_node"))
+    core_a = core_node.select(F.col("pid").alias("a"), F.col("node").alias("a_node"))
+    sparse_links = sparse_pairs.join(core_a, "a").join(core_b, "b").select("a_node", "b_node")
+    dense_probe = pts.filter(F.col("dense")).select(
+        F.col("pid").alias("a"), F.col("x").alias("ax"), F.col("y").alias("ay"), "cx", "cy",
+        node_of.alias("a_node"),
+    )
+    dense_targets = targets.filter(F.col("b_dense"))
+    dense_links = (
+        _near(dense_probe, dense_targets, eps, 2)
+        .filter(F.col("a_node") != F.col("b_cell"))
+        .select("a_node", F.col("b_cell").alias("b_node"))
+    )
+    one_way = sparse_links.unionByName(dense_links).filter(F.col("a_node") != F.col("b_node"))
     links = (
-        pairs.join(cores.withColumnRenamed("core", "a"), "a", "left_semi")
-        .join(cores.withColumnRenamed("core", "b"), "b", "left_semi")
-        .filter(F.col("a") != F.col("b"))
+        one_way.unionByName(one_way.select(F.col("b_node").alias("a_node"),
+                                           F.col("a_node").alias("b_node")))
+        .distinct()
     ).checkpoint()
-    labels = cores.select(F.col("core").alias("node"), F.col("core").alias("label")).checkpoint()
+    labels = nodes.checkpoint()
     for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), "label"
+        offered = links.join(labels.withColumnRenamed("node", "b_node"), "b_node").select(
+            F.col("a_node").alias("node"), "label"
         )
         updated = (
             labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
@@ -100,13 +156,20 @@ def density_clusters(
             break
     else:
         raise RuntimeError(f"density clustering did not converge in {max_rounds} rounds")
-    core_label = labels.select(F.col("node").alias("b"), F.col("label"))
-    assigned = pairs.join(core_label, "b").groupBy("a").agg(F.min("label").alias("cluster"))
-    is_core = cores.select(F.col("core").alias(id_col), F.lit(True).alias("is_core"))
-    out = (
-        points.join(assigned.withColumnRenamed("a", id_col), id_col, "left")
-        .join(is_core, id_col, "left")
+    point_label = core_node.join(labels, "node").select("pid", "label")
+    core_cluster = point_label.select(
+        F.col("pid").alias(id_col), F.col("label").alias("cluster"), F.lit(True).alias("is_core")
+    )
+    # border points: sparse, not core, with a core neighbour
+    border = (
+        sparse_pairs.join(point_label.select(F.col("pid").alias("b"), "label"), "b")
+        .join(core_node.select(F.col("pid").alias("a")), "a", "left_anti")
+        .groupBy("a").agg(F.min("label").alias("cluster"))
+        .select(F.col("a").alias(id_col), "cluster", F.lit(False).alias("is_core"))
+    )
+    assigned = core_cluster.unionByName(border)
+    return (
+        points.join(assigned, id_col, "left")
         .withColumn("is_core", F.coalesce(F.col("is_core"), F.lit(False)))
         .withColumn("is_noise", F.col("cluster").isNull())
     )
-    return out

@@ -2,6 +2,9 @@
 
 import math
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from aerotrace.operators import clusters
@@ -80,6 +83,17 @@ def test_density_clusters_match_brute_force(spark):
     assert got == _brute_dbscan(pts, 1.0, 3)
 
 
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), min_size=1, max_size=40),
+       st.sampled_from([1.0, 1.5, 2.5]), st.integers(2, 4))
+def test_density_clusters_random_points(spark, coords, eps, min_points):
+    # made-up points on a half-unit lattice, with repeats, for the test
+    pts = {f"p{i:02d}": (x / 2, y / 2) for i, (x, y) in enumerate(coords)}
+    df = spark.createDataFrame([(k, x, y) for k, (x, y) in pts.items()], "id string, x double, y double")
+    got = {r.id: r.cluster for r in clusters.density_clusters(df, "id", "x", "y", eps, min_points).collect()}
+    assert got == _brute_dbscan(pts, eps, min_points)
+
+
 def test_kmeans_assigns_every_located_airport(spark, small_dir):
     out = sketches.airport_location_clusters(spark, small_dir, k=4)
     rows = out.collect()
