@@ -101,6 +101,12 @@ def zero_if_missing(c: Column | str) -> Column:
     return F.coalesce(F.nanvl(x.cast("double"), F.lit(0.0)), F.lit(0.0))
 
 
+def null_if_sentinel(c: Column | str, sentinel: float = -1.0) -> Column:
+    """A sentinel value (by default -1) marks a missing number."""
+    x = _col(c).cast("double")
+    return F.when(x != F.lit(sentinel), x)
+
+
 def positive_or_null(c: Column | str) -> Column:
     """The value when it is above 0, else null (for conditional sums)."""
     x = _col(c)

@@ -14,6 +14,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def make_point(lon: Column | str, lat: Column | str) -> Column:
+    """A planar point ``struct<x: longitude, y: latitude>``."""
+    x = F.col(lon) if isinstance(lon, str) else lon
+    y = F.col(lat) if isinstance(lat, str) else lat
+    return F.struct(x.cast("double").alias("x"), y.cast("double").alias("y"))
+
+
+def point_xy(point: Column | str) -> tuple[Column, Column]:
+    """The coordinates of a point made by ``make_point``."""
+    p = F.col(point) if isinstance(point, str) else point
+    return p.getField("x"), p.getField("y")
+
+
 def _edge_starts(ring: Column) -> Column:
     """Indexes 0 .. n-2 of a ring's points; empty for fewer than 2 points."""
     last = F.size(ring) - 2

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerotrace.schema import (
     AIRPORT_MERGES_SCHEMA,
@@ -76,3 +77,67 @@ def load_state_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_airport_merges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_airport_merges(spark, table_path(tables_dir, "airport_merges"))
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A CSV file or folder with a header line, read with a declared schema
+    (lookups and results written earlier); quoted fields may hold commas."""
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .csv(path)
+    )
+
+
+def read_geojson_points(spark: SparkSession, path: str, properties) -> DataFrame:
+    """Point features as rows: ``longitude``, ``latitude`` and the declared
+    ``properties`` fields (a ``StructType``).
+
+    Reads newline-delimited features (one ``Feature`` per line, as
+    ``sinks.sink_geojson_points`` writes).  A null geometry gives null
+    coordinates.
+    """
+    schema = T.StructType([
+        T.StructField("type", T.StringType()),
+        T.StructField("geometry", T.StructType([
+            T.StructField("type", T.StringType()),
+            T.StructField("coordinates", T.ArrayType(T.DoubleType())),
+        ])),
+        T.StructField("properties", properties),
+    ])
+    features = spark.read.schema(schema).json(path)
+    coords = F.col("geometry.coordinates")
+    return features.select(
+        F.get(coords, 0).alias("longitude"),
+        F.get(coords, 1).alias("latitude"),
+        "properties.*",
+    )
+
+
+def read_geojson_regions(spark: SparkSession, path: str, id_field: str = "region_id",
+                         name_field: str = "name", postal_field: str = "postal") -> DataFrame:
+    """Regions from a GeoJSON FeatureCollection file (one document, possibly
+    spread over many lines) in the ``state_shapes`` layout: region_id, name,
+    postal and the geometry as GeoJSON text.
+
+    Each file is one document, so a file is read by one task; boundary
+    files are small (tens of regions).
+    """
+    schema = T.StructType([
+        T.StructField("type", T.StringType()),
+        T.StructField("features", T.ArrayType(T.StructType([
+            T.StructField("type", T.StringType()),
+            T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
+            T.StructField("geometry", T.StringType()),
+        ]))),
+    ])
+    doc = spark.read.schema(schema).option("multiLine", "true").json(path)
+    feature = doc.select(F.explode("features").alias("f"))
+    return feature.select(
+        F.col("f.properties").getItem(id_field).try_cast("bigint").alias("region_id"),
+        F.col("f.properties").getItem(name_field).alias("name"),
+        F.col("f.properties").getItem(postal_field).alias("postal"),
+        F.col("f.geometry").alias("geometry"),
+    )
