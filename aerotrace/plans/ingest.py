@@ -22,6 +22,7 @@ from aerotrace.schema import FLIGHT_COLUMNS
 from aerotrace.session import ensure_checkpoint_dir
 from aerotrace.sources import sinks
 from aerotrace.sources.tables import load_airports, load_ontime
+from aerotrace.streaming.ontime_stream import OntimeBatchMerger, StreamFolders
 
 INGEST_COLUMNS = ["year", "month", *[c for c in FLIGHT_COLUMNS]]
 
@@ -55,6 +56,20 @@ def flight_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.flight_corrections(load_ontime(spark, tables_dir))
 
 
+def upsert_current_flights(raw: DataFrame, table_root: str, batch_id: int) -> None:
+    """Merge on-time lines (for example one month's file) into the current
+    flights table kept under ``table_root``, on the flight key.
+
+    Only the flight months the lines touch are rewritten; the latest
+    version of each flight wins, so merging files one at a time in any
+    order, or merging a file again, gives the same table as computing the
+    current flights of all files at once.  ``batch_id`` names this load's
+    quarantine folder.  The table is read back with
+    ``streaming.ontime_stream.read_current_flights``.
+    """
+    OntimeBatchMerger(StreamFolders(table_root))(raw, batch_id)
+
+
 def write_flights_table(raw: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     """Write the typed lines partitioned by year and month, and the rejected
     lines (file, line, reason) to the quarantine folder.

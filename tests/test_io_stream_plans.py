@@ -108,7 +108,21 @@ def test_scan_is_pruned_and_filtered(spark, small_dir):
     assert "carrier" in read and "dest_city_name" not in read and "taxi_out" not in read
 
 
-def test_one_shuffle_before_per_carrier_aggregate(spark, small_dir):
+def test_two_shuffles_for_a_carrier_report(spark, small_dir):
     plan = _plan(reports.flights_per_carrier(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "WindowGroupLimit" in plan
+
+
+def test_file_by_file_upserts_equal_current_flights(spark, small_dir, scratch):
+    raw = load_ontime(spark, small_dir)
+    names = sorted(r[0] for r in raw.select("src_file").distinct().collect())
+    groups = [names[i:i + 10] for i in range(0, len(names), 10)]
+    root = os.path.join(scratch, "table")
+    for i, group in enumerate(groups):
+        ingest.upsert_current_flights(raw.filter(F.col("src_file").isin(group)), root, i)
+    ingest.upsert_current_flights(raw.filter(F.col("src_file").isin(groups[0])), root, len(groups))
+    assert_same_rows(
+        st.read_current_flights(spark, st.StreamFolders(root)),
+        ingest.current_flights(spark, small_dir).toPandas(),
+    )
