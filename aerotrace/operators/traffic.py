@@ -194,22 +194,21 @@ def dest_only_airports(flights: DataFrame) -> DataFrame:
 def distinct_airport_counts(flights: DataFrame) -> DataFrame:
     """Exact distinct origins, destinations, airports and directed routes.
 
-    The distinct sets are reduced per route first, so the global step works
-    on one row per route, not per flight.
+    One pass: the flights are reduced to distinct routes, each route is
+    turned into its two tagged ends, and a single aggregate counts the
+    distinct values of each kind.
     """
     routes = flights.select("origin", "dest").distinct()
-    codes = routes.select(F.inline(F.array(
-        F.struct(F.col("origin").alias("code"), F.lit(True).alias("is_origin")),
-        F.struct(F.col("dest").alias("code"), F.lit(False).alias("is_origin")),
-    )))
-    return (
-        routes.agg(F.count(F.lit(1)).alias("routes"))
-        .crossJoin(
-            codes.agg(
-                F.count_distinct(F.when(F.col("is_origin"), F.col("code"))).alias("origins"),
-                F.count_distinct(F.when(~F.col("is_origin"), F.col("code"))).alias("dests"),
-                F.count_distinct("code").alias("airports"),
-            )
-        )
-        .select("origins", "dests", "airports", "routes")
+    ends = routes.select(
+        "origin", "dest",
+        F.inline(F.array(
+            F.struct(F.col("origin").alias("code"), F.lit(True).alias("is_origin")),
+            F.struct(F.col("dest").alias("code"), F.lit(False).alias("is_origin")),
+        )),
+    )
+    return ends.agg(
+        F.count_distinct(F.when(F.col("is_origin"), F.col("code"))).alias("origins"),
+        F.count_distinct(F.when(~F.col("is_origin"), F.col("code"))).alias("dests"),
+        F.count_distinct("code").alias("airports"),
+        F.count_distinct("origin", "dest").alias("routes"),
     )

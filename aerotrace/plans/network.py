@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aerotrace.operators import geo, graph
 from aerotrace.plans.reports import current_flight_rows
+from aerotrace.session import ensure_checkpoint_dir
 from aerotrace.sources.tables import (
     load_airport_merges,
     load_airports,
@@ -31,19 +32,30 @@ def assign_airport_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _airport_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airport code: coordinates and state, checkpointed (one row per
+    listed airport) because several graph steps read it."""
+    ensure_checkpoint_dir(spark)
     airports = load_airports(spark, tables_dir)
     with_states = geo.assign_regions(airports, load_state_shapes(spark, tables_dir),
                                      "longitude", "latitude")
-    return graph.airport_attributes(with_states)
+    return graph.airport_attributes(with_states).checkpoint()
 
 
 def route_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.route_graph_edges(current_flight_rows(spark, tables_dir))
 
 
+def _shared_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route edges (one row per route) checkpointed once, so the vertex list,
+    the contraction map and the contraction all read one computation of the
+    flights instead of one each."""
+    ensure_checkpoint_dir(spark)
+    return route_graph_edges(spark, tables_dir).checkpoint()
+
+
 def route_graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.route_graph_vertices(
-        route_graph_edges(spark, tables_dir), _airport_attributes(spark, tables_dir)
+        _shared_edges(spark, tables_dir), _airport_attributes(spark, tables_dir)
     )
 
 
@@ -58,7 +70,7 @@ def state_airport_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _contraction(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    edges = route_graph_edges(spark, tables_dir)
+    edges = _shared_edges(spark, tables_dir)
     attributes = _airport_attributes(spark, tables_dir)
     vertices = graph.graph_vertices(edges)
     mapping = graph.contraction_map(vertices, attributes, load_airport_merges(spark, tables_dir))
@@ -126,6 +138,6 @@ def graph_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_graph_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The airport route graph as Pajek text lines (see ``graph.pajek_lines``)."""
-    edges = route_graph_edges(spark, tables_dir)
+    edges = _shared_edges(spark, tables_dir)
     vertices = graph.route_graph_vertices(edges, _airport_attributes(spark, tables_dir))
     return graph.pajek_lines(vertices, edges)

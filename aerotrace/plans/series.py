@@ -2,8 +2,8 @@
 
 The series is ``airport_traffic_by_day`` (current flights, airport-days with
 both departures and arrivals); the calendar runs from the first to the last
-date of all current flights.  Both come from one aggregate of the flights,
-so each job shuffles the flights once.
+date of all current flights.  Both come from one checkpointed aggregate of
+the flights, so each job reads and shuffles the flights once.
 """
 
 from __future__ import annotations
@@ -13,10 +13,19 @@ from pyspark.sql import functions as F
 
 from aerotrace.operators import pivot, timeseries as ts
 from aerotrace.plans.reports import current_flight_rows
+from aerotrace.session import ensure_checkpoint_dir
 
 
 def _series_and_bounds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    all_days = ts.daily_movements(current_flight_rows(spark, tables_dir))
+    """The airport-day series and the calendar bounds, from one pass.
+
+    The per-(airport, day) aggregate is small (airports x days) and feeds
+    several branches that prune it differently, so it is checkpointed once
+    to the shared checkpoint folder; otherwise each branch would re-read and
+    re-de-duplicate the raw lines.
+    """
+    ensure_checkpoint_dir(spark)
+    all_days = ts.daily_movements(current_flight_rows(spark, tables_dir)).checkpoint()
     return ts.served_both_ways(all_days), ts.spine_bounds(all_days)
 
 

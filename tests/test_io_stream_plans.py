@@ -126,3 +126,14 @@ def test_file_by_file_upserts_equal_current_flights(spark, small_dir, scratch):
         st.read_current_flights(spark, st.StreamFolders(root)),
         ingest.current_flights(spark, small_dir).toPandas(),
     )
+
+
+def test_every_batch_job_reads_the_raw_lines_once(spark, small_dir):
+    jobs = [
+        series.airport_decomposition, series.network_low_weeks, series.network_log_traffic,
+        network.graph_sizes, network.state_contracted_graph, network.route_graph_export,
+        reports.distinct_airport_counts, reports.busiest_routes, reports.routes_by_month_wide,
+    ]
+    for job in jobs:
+        plan = _plan(job(spark, small_dir))
+        assert plan.count("ontime.parquet") <= 1, job.__name__
