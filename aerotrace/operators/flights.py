@@ -88,13 +88,20 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
         parse_lines(raw)
         .filter(F.col("reject_reason").isNotNull())
         .select("src_file", "src_line", F.col("reject_reason").alias("reason"))
-        .dropDuplicates(LINE_KEY)
+        .distinct()
     )
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop lines loaded twice (rows equal in src_file and src_line are copies)."""
-    return lines.dropDuplicates(LINE_KEY)
+    """Drop lines loaded twice.
+
+    Rows equal in (src_file, src_line) are copies of one line, so removing
+    whole-row duplicates keeps exactly one row per line.  A whole-row
+    distinct is a hash aggregate on the columns with no buffers, with
+    partial de-duplication in the map tasks; keeping "any one row per key"
+    would need sort-based aggregation over string buffers.
+    """
+    return lines.distinct()
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:

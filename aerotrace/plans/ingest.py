@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,7 +110,9 @@ def _batch_reports(flights: DataFrame, airports: DataFrame) -> dict[str, DataFra
     }
 
 
-def run_flight_reports(raw: DataFrame, airports: DataFrame, out_dir: str) -> DataFrame:
+def run_flight_reports(
+    raw: DataFrame, airports: DataFrame, out_dir: str, parallel_reports: int = 4
+) -> DataFrame:
     """Compute every batch report from one read of ``raw`` and write each to
     ``out_dir/<report>`` as CSV with a header (replacing earlier output).
 
@@ -117,8 +120,10 @@ def run_flight_reports(raw: DataFrame, airports: DataFrame, out_dir: str) -> Dat
     checkpoint folder, so the fifteen reports scan that compact table
     instead of re-reading and re-de-duplicating the raw files, and a lost
     executor does not send them back to the raw input.  Each report is
-    small; it is cached, counted and written.  Airport locations are also
-    written as GeoJSON Point features.  Returns (report, rows).
+    small; it is cached, counted and written.  The reports are independent,
+    so ``parallel_reports`` of them are submitted at a time from driver
+    threads and share the cluster.  Airport locations are also written as
+    GeoJSON Point features.  Returns (report, rows).
     """
     spark = raw.sparkSession
     ensure_checkpoint_dir(spark)
@@ -128,8 +133,9 @@ def run_flight_reports(raw: DataFrame, airports: DataFrame, out_dir: str) -> Dat
         "carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay",
     ]
     flights = fl.with_month_index(fl.current_flights(raw).select(*needed)).checkpoint()
-    counts = []
-    for name, report in _batch_reports(flights, airports).items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, report = item
         report = report.persist()
         rows = report.count()
         sinks.sink_csv(report, os.path.join(out_dir, name))
@@ -138,7 +144,10 @@ def run_flight_reports(raw: DataFrame, airports: DataFrame, out_dir: str) -> Dat
                 report, "longitude", "latitude", os.path.join(out_dir, "airport_locations_geojson")
             )
         report.unpersist()
-        counts.append((name, rows))
+        return name, rows
+
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        counts = list(pool.map(write, _batch_reports(flights, airports).items()))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
