@@ -106,6 +106,21 @@ def carrier_delay_summary(flights: DataFrame) -> DataFrame:
     )
 
 
+def carrier_monthly_delay_rate(flights: DataFrame) -> DataFrame:
+    """Per carrier and month index: flights, late and on-time departures,
+    unknown flags and the late share among known flags (null when none)."""
+    agg = known_carrier(flights).groupBy("carrier", "month_index").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(F.col("dep_del15") == 1).alias("delayed"),
+        F.count_if(F.col("dep_del15") == 0).alias("on_time"),
+        F.count_if(F.col("dep_del15").isNull()).alias("unknown"),
+    )
+    return agg.select(
+        "carrier", "month_index", "flights", "delayed", "on_time", "unknown",
+        ratio("delayed", F.col("delayed") + F.col("on_time")).alias("delay_rate"),
+    )
+
+
 def route_delay_rate(flights: DataFrame) -> DataFrame:
     """Late-arrival share per directed code pair, among known flags."""
     agg = flights.groupBy("origin", "dest").agg(

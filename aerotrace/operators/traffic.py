@@ -64,6 +64,14 @@ def airport_traffic_by_day(flights: DataFrame) -> DataFrame:
     )
 
 
+def airport_monthly_traffic(flights: DataFrame) -> DataFrame:
+    """Departures, arrivals and movements per airport code and month index,
+    one-way months included (flights carry month_index)."""
+    return movements(
+        flights, "origin", "dest", ["month_index"], "airport", require_both=False
+    ).select("airport", "month_index", "departures", "arrivals", "movements")
+
+
 def flights_per_day(flights: DataFrame) -> DataFrame:
     return flights.groupBy("fl_date").agg(F.count(F.lit(1)).alias("flights"))
 

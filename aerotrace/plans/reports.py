@@ -130,3 +130,13 @@ def dest_only_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_airport_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.distinct_airport_counts(current_flight_rows(spark, tables_dir))
+
+
+def carrier_monthly_delay_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-departure share per carrier and month of the study period."""
+    return delays.carrier_monthly_delay_rate(study_period_flights(spark, tables_dir))
+
+
+def airport_monthly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movements per airport and month of the study period."""
+    return traffic.airport_monthly_traffic(study_period_flights(spark, tables_dir))
