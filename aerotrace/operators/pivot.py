@@ -1,15 +1,20 @@
 """Cross-tabs between long and wide form.
 
 Reports are computed long, ``(key, period, value)``, and pivoted as the last
-step with an explicit list of period values, so the schema is fixed and
+step with an explicit list of column names, so the schema is fixed and
 Spark does not run an extra job to discover the values.
+
+Wide tables can have a thousand columns (one per day), so both directions
+are built to keep query analysis cheap: the pivot runs on a column that
+already holds the output column name (no renaming pass), and the unpivot is
+one SQL expression instead of one API call per column.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONTHS = list(range(1, 37))
@@ -20,27 +25,29 @@ def month_columns(months: list[int] = MONTHS) -> list[str]:
 
 
 def pivot_wide(
-    long: DataFrame,
-    key: list[str],
-    period_col: str,
-    value_col: str,
-    values: list,
-    names: list[str],
+    long: DataFrame, key: list[str], name: Column, value_col: str, names: list[str]
 ) -> DataFrame:
-    """One row per key, one column per period value; missing cells are null.
+    """One row per key, one column per entry of ``names``; missing cells are
+    null.
 
-    ``long`` has at most one row per (key, period), so each cell is that
-    row's value.  Pivoting aggregates per key after a shuffle on the key,
-    with partial aggregation before it.
+    ``name`` gives each long row its output column name.  ``long`` has at
+    most one row per (key, name), so each cell is that row's value.  The
+    pivot aggregates per key after a shuffle on the key, with partial
+    aggregation before it.
     """
-    wide = long.groupBy(*key).pivot(period_col, values).agg(F.sum(value_col))
-    renamed = [F.col(f"`{v}`").cast("bigint").alias(n) for v, n in zip(values, names)]
-    return wide.select(*key, *renamed)
+    wide = (
+        long.withColumn("_column", name)
+        .groupBy(*key)
+        .pivot("_column", names)
+        .agg(F.sum(value_col).cast("bigint"))
+    )
+    return wide.select(*key, *names)
 
 
 def pivot_months(long: DataFrame, key: list[str], value_col: str) -> DataFrame:
     """Cross-tab with the 36 columns m1..m36 of the study period."""
-    return pivot_wide(long, key, "month_index", value_col, MONTHS, month_columns())
+    name = F.concat(F.lit("m"), F.col("month_index").cast("string"))
+    return pivot_wide(long, key, name, value_col, month_columns())
 
 
 def date_column_name(d: dt.date) -> str:
@@ -49,27 +56,28 @@ def date_column_name(d: dt.date) -> str:
 
 def pivot_dates(long: DataFrame, key: list[str], value_col: str, dates: list[dt.date]) -> DataFrame:
     """Cross-tab with one column ``dYYYYMMDD`` per date in ``dates``."""
-    return pivot_wide(long, key, "fl_date", value_col, dates, [date_column_name(d) for d in dates])
+    name = F.concat(F.lit("d"), F.date_format("fl_date", "yyyyMMdd"))
+    return pivot_wide(long, key, name, value_col, [date_column_name(d) for d in dates])
 
 
 def unpivot_dates(wide: DataFrame, key: list[str], value_name: str) -> DataFrame:
     """Back from ``dYYYYMMDD`` columns to (key, fl_date, value), nulls dropped.
 
-    Each row's cells become an array of (date, value) structs that is
-    inlined: one generator pass, which compiles to far less code than an
-    expand over a thousand projections.
+    Each row's cells become an array of (column name, value) structs that is
+    inlined: one generator pass, written as a single SQL expression.
     """
     date_cols = [c for c in wide.columns if c not in key]
     if not date_cols:
         empty = F.array().cast(f"array<struct<fl_date:date,{value_name}:bigint>>")
         return wide.select(*key, F.inline(empty))
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(dt.datetime.strptime(c[1:], "%Y%m%d").date()).alias("fl_date"),
-                F.col(c).alias(value_name),
-            )
-            for c in date_cols
-        ]
+    cells = ", ".join(f"named_struct('k', '{c}', 'v', `{c}`)" for c in date_cols)
+    keys = ", ".join(f"`{k}`" for k in key)
+    return (
+        wide.selectExpr(keys, f"inline(array({cells}))")
+        .filter(F.col("v").isNotNull())
+        .select(
+            *key,
+            F.to_date(F.substring("k", 2, 8), "yyyyMMdd").alias("fl_date"),
+            F.col("v").alias(value_name),
+        )
     )
-    return wide.select(*key, F.inline(cells)).filter(F.col(value_name).isNotNull())
