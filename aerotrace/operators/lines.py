@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotrace.functions.columns import file_month, parse_flight_date
-from aerotrace.operators.flights import good_lines, is_header_line
+from aerotrace.operators.flights import good_lines
 from aerotrace.schema import FLIGHT_KEY, LINE_KEY
 
 
@@ -99,7 +99,3 @@ def flight_corrections(raw: DataFrame) -> DataFrame:
         F.col("_first.arr_delay").alias("first_arr_delay"),
         F.col("_last.arr_delay").alias("last_arr_delay"),
     )
-
-
-def header_free(raw: DataFrame) -> DataFrame:
-    return raw.filter(~is_header_line())

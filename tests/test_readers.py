@@ -64,3 +64,12 @@ def test_point_helpers_and_sentinel(spark):
     rows = p.select(x.alias("x"), y.alias("y"), "v").orderBy("x").collect()
     assert [(r.x, r.y, r.v) for r in rows] == [(1.5, 2.5, None), (3.0, 4.0, 7.0)]
     assert p.filter(F.col("v").isNull()).count() == 1
+
+
+def test_airport_location_features(spark, small_dir):
+    from aerotrace.plans import ingest, reports
+
+    features = ingest.airport_location_features(spark, small_dir).collect()
+    assert len(features) == reports.airport_locations(spark, small_dir).count()
+    first = json.loads(features[0].feature)
+    assert first["type"] == "Feature" and "airport" in first["properties"]
