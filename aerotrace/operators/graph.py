@@ -48,6 +48,13 @@ def route_graph_vertices(edges: DataFrame, attributes: DataFrame) -> DataFrame:
     return graph_vertices(edges).join(attributes, "id", "left").select("id", "x", "y", "state")
 
 
+def airports_in_graph(airports: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Airport rows whose code is a vertex of the graph (a semi join)."""
+    return airports.join(
+        vertices.select(F.col("id").alias("airport_code")), "airport_code", "left_semi"
+    )
+
+
 def merge_map(merges: DataFrame) -> DataFrame:
     """merge_code -> keep_code, the smallest keep_code if several."""
     return merges.groupBy(F.col("merge_code").alias("id")).agg(

@@ -17,6 +17,8 @@ days.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,6 +70,25 @@ def date_spine(bounds: DataFrame, first_days: int | None = None) -> DataFrame:
     return spine
 
 
+def day_ordinal(
+    series: DataFrame, start: dt.date, first: int | None = None, last: int | None = None
+) -> DataFrame:
+    """Number the days of a dated table from ``start`` (day 0) as ``t`` and
+    keep positions ``first`` .. ``last`` (inclusive) when given."""
+    out = series.withColumn("t", F.datediff(F.col("fl_date"), F.lit(start)))
+    if first is not None:
+        out = out.filter(F.col("t") >= first)
+    if last is not None:
+        out = out.filter(F.col("t") <= last)
+    return out
+
+
+def date_at(start: dt.date, t: Column | str) -> Column:
+    """The calendar date at zero-based position ``t`` from ``start``."""
+    pos = F.col(t) if isinstance(t, str) else t
+    return F.date_add(F.lit(start), pos.cast("int"))
+
+
 def airport_grid(series: DataFrame, bounds: DataFrame, first_days: int | None = None) -> DataFrame:
     """(airport, fl_date, t, n_days, value) for every airport and spine day.
 

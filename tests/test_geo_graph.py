@@ -181,3 +181,12 @@ def test_state_graph_keeps_total_weight(spark, small_dir):
     total = edges.agg(F.sum("weight")).first()[0]
     assert contracted.agg(F.sum("weight")).first()[0] == total
     assert os.path.isdir(small_dir)
+
+
+def test_airports_in_graph_semi_join(spark):
+    airports = spark.createDataFrame(
+        [("AAA", "A one"), ("AAA", "A two"), ("ZZZ", "Z")], "airport_code string, airport_name string"
+    )
+    vertices = spark.createDataFrame([("AAA",), ("BBB",)], "id string")
+    got = sorted(r.airport_name for r in graph.airports_in_graph(airports, vertices).collect())
+    assert got == ["A one", "A two"]

@@ -74,3 +74,11 @@ def test_network_total_counts_gaps_as_zero(spark):
     series = _series(spark, [5, 7, 9], skip={1})
     totals = ts.network_totals(series, ts.spine_bounds(series)).orderBy("fl_date").collect()
     assert [r.movements for r in totals] == [5, 0, 9]
+
+
+def test_day_ordinal_slices_and_maps_back(spark):
+    series = _series(spark, list(range(10)))
+    sliced = ts.day_ordinal(series, START, first=2, last=4)
+    rows = sliced.select("t", ts.date_at(START, "t").alias("d"), "fl_date").orderBy("t").collect()
+    assert [r.t for r in rows] == [2, 3, 4]
+    assert all(r.d == r.fl_date for r in rows)
