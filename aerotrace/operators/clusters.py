@@ -60,6 +60,58 @@ def _near(probes: DataFrame, targets: DataFrame, eps: float, reach: int) -> Data
     return pairs.filter(dist2 <= F.lit(eps * eps))
 
 
+SUBCELLS = 4
+
+
+def _dense_cell_links(dense: DataFrame, side: float, eps: float) -> DataFrame:
+    """(a_node, b_node) for neighbouring dense cells with two points within
+    eps of each other.
+
+    Each dense cell is reduced to its occupied sub-cells (at most
+    ``SUBCELLS`` squared, however many points it holds).  A pair of
+    sub-cells whose boxes are entirely within eps links the two cells
+    outright.  Only for cell pairs without such a sure link are points
+    compared, and only the points of sub-cell pairs whose boxes straddle the
+    eps distance.
+    """
+    sub = side / SUBCELLS
+    cells = dense.select(
+        "node", "cx", "cy", "pid", "x", "y",
+        _cell("x", sub).alias("sx"), _cell("y", sub).alias("sy"),
+    )
+    occupied = cells.select("node", "cx", "cy", "sx", "sy").distinct()
+    a_side = occupied.select(
+        F.col("node").alias("a_node"), F.col("sx").alias("asx"), F.col("sy").alias("asy"),
+        F.inline(_offsets(2)), "cx", "cy",
+    ).select("a_node", "asx", "asy", (F.col("cx") + F.col("dx")).alias("cx"),
+             (F.col("cy") + F.col("dy")).alias("cy"))
+    b_side = occupied.select(
+        F.col("node").alias("b_node"), "cx", "cy", F.col("sx").alias("bsx"), F.col("sy").alias("bsy")
+    )
+    pairs = a_side.join(b_side, ["cx", "cy"]).filter(F.col("a_node") != F.col("b_node"))
+    gap_x = F.greatest(F.abs(F.col("asx") - F.col("bsx")) - 1, F.lit(0)) * F.lit(sub)
+    gap_y = F.greatest(F.abs(F.col("asy") - F.col("bsy")) - 1, F.lit(0)) * F.lit(sub)
+    span_x = (F.abs(F.col("asx") - F.col("bsx")) + 1) * F.lit(sub)
+    span_y = (F.abs(F.col("asy") - F.col("bsy")) + 1) * F.lit(sub)
+    near_enough = gap_x * gap_x + gap_y * gap_y <= F.lit(eps * eps * (1 + 1e-9))
+    surely = span_x * span_x + span_y * span_y <= F.lit(eps * eps * (1 - 1e-9))
+    classified = pairs.filter(near_enough).withColumn("sure", surely).checkpoint()
+    sure = classified.filter(F.col("sure")).select("a_node", "b_node").distinct()
+    open_pairs = classified.filter(~F.col("sure")).join(sure, ["a_node", "b_node"], "left_anti")
+    a_points = cells.select(F.col("node").alias("a_node"), F.col("sx").alias("asx"),
+                            F.col("sy").alias("asy"), F.col("x").alias("ax"), F.col("y").alias("ay"))
+    b_points = cells.select(F.col("node").alias("b_node"), F.col("sx").alias("bsx"),
+                            F.col("sy").alias("bsy"), F.col("x").alias("bx"), F.col("y").alias("by"))
+    checked = (
+        open_pairs.join(a_points, ["a_node", "asx", "asy"])
+        .join(b_points, ["b_node", "bsx", "bsy"])
+        .filter((F.col("ax") - F.col("bx")) ** 2 + (F.col("ay") - F.col("by")) ** 2
+                <= F.lit(eps * eps))
+        .select("a_node", "b_node")
+    )
+    return sure.unionByName(checked).distinct()
+
+
 def density_clusters(
     points: DataFrame,
     id_col: str,
@@ -75,10 +127,10 @@ def density_clusters(
     Grid cells have side eps / sqrt(2), so any two points of one cell are
     within eps.  A cell holding at least ``min_points`` points is therefore
     all core and connected, and needs no point pairs at all; its points act
-    as one node.  Pairs are formed only for points of sparse cells (fewer
-    than ``min_points`` each) against the 5 x 5 cells around them, and
-    between points of neighbouring dense cells, to link cells.  ``id_col``
-    must be unique.
+    as one node.  Point pairs are formed only for points of sparse cells
+    (fewer than ``min_points`` each) against the 5 x 5 cells around them;
+    neighbouring dense cells are linked through their occupied sub-cells
+    (see ``_dense_cell_links``).  ``id_col`` must be unique.
     """
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
@@ -123,16 +175,8 @@ def density_clusters(
     core_b = core_node.select(F.col("pid").alias("b"), F.col("node").alias("b_node"))
     core_a = core_node.select(F.col("pid").alias("a"), F.col("node").alias("a_node"))
     sparse_links = sparse_pairs.join(core_a, "a").join(core_b, "b").select("a_node", "b_node")
-    dense_probe = pts.filter(F.col("dense")).select(
-        F.col("pid").alias("a"), F.col("x").alias("ax"), F.col("y").alias("ay"), "cx", "cy",
-        node_of.alias("a_node"),
-    )
-    dense_targets = targets.filter(F.col("b_dense"))
-    dense_links = (
-        _near(dense_probe, dense_targets, eps, 2)
-        .filter(F.col("a_node") != F.col("b_cell"))
-        .select("a_node", F.col("b_cell").alias("b_node"))
-    )
+    dense_links = _dense_cell_links(pts.filter(F.col("dense")).withColumn("node", node_of),
+                                    side, eps)
     one_way = sparse_links.unionByName(dense_links).filter(F.col("a_node") != F.col("b_node"))
     links = (
         one_way.unionByName(one_way.select(F.col("b_node").alias("a_node"),
