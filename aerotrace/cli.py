@@ -58,6 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--root", required=True)
     p.add_argument("--available-now", action="store_true")
     p.add_argument("--max-files-per-trigger", type=int, default=None)
+    p.add_argument("--csv", action="store_true", help="landing files are monthly CSV files")
 
     p = sub.add_parser("query", help="run one named job and write it as CSV")
     p.add_argument("name")
@@ -80,6 +81,7 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.landing, StreamFolders(args.root),
             max_files_per_trigger=args.max_files_per_trigger,
             available_now=args.available_now,
+            file_format="csv" if args.csv else "parquet",
         )
         query.awaitTermination()
     elif args.command == "query":

@@ -143,3 +143,40 @@ def test_summary_adds_up(flights):
     assert row.delayed + row.on_time + row.unknown == row.flights == 4
     assert row.delay_rate == 2 / 3
     assert (row.nas_minutes, row.weather_minutes) == (15, 0)
+
+
+def _write_csv(folder, name, rows):
+    with open(os.path.join(folder, name), "w", newline="") as fh:
+        w = csv.writer(fh, quoting=csv.QUOTE_NONNUMERIC)
+        w.writerow([n.upper() for n in ONTIME_TEXT_FIELDS])
+        for r in rows:
+            w.writerow(r)
+
+
+def test_short_csv_line_is_quarantined(spark, tmp_path):
+    full = _line(0, EIGHT_FLIGHTS[0])
+    short = _line(1, EIGHT_FLIGHTS[1])[: ONTIME_TEXT_FIELDS.index("wheels_on")]
+    _write_csv(tmp_path, "otp_2014_01_000.csv", [full, short])
+    raw = read_ontime_csv(spark, str(tmp_path))
+    rejected = fl.rejected_lines(raw).collect()
+    assert [(r.src_file, r.reason) for r in rejected] == [("otp_2014_01_000.csv", "short_line")]
+    assert fl.current_flights(raw).count() == 1
+
+
+def test_stream_reads_landing_csv_files(spark, tmp_path):
+    from aerotrace.streaming import ontime_stream as st
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _write_csv(landing, "otp_2014_01_000.csv", [_line(i, f) for i, f in enumerate(EIGHT_FLIGHTS[:4])])
+    _write_csv(landing, "otp_2015_01_000.csv", [_line(10 + i, f) for i, f in enumerate(EIGHT_FLIGHTS[4:])])
+    folders = st.StreamFolders(str(tmp_path / "state"))
+    query = st.start_ontime_stream(spark, str(landing), folders, max_files_per_trigger=1,
+                                   available_now=True, file_format="csv")
+    query.awaitTermination()
+    got = st.read_current_flights(spark, folders)
+    assert got.count() == 8
+    days = {(str(r.fl_date), r.airport): r.movements
+            for r in st.read_airport_day_traffic(spark, folders).collect()}
+    assert days == {("2014-01-01", "AAA"): 3, ("2014-01-01", "BBB"): 2,
+                    ("2015-01-01", "AAA"): 2, ("2015-01-01", "BBB"): 2}
