@@ -64,9 +64,10 @@ def upsert_current_flights(raw: DataFrame, table_root: str, batch_id: int) -> No
     Only the flight months the lines touch are rewritten; the latest
     version of each flight wins, so merging files one at a time in any
     order, or merging a file again, gives the same table as computing the
-    current flights of all files at once.  ``batch_id`` names this load's
-    quarantine folder.  The table is read back with
-    ``streaming.ontime_stream.read_current_flights``.
+    current flights of all files at once.  ``batch_id`` numbers the loads:
+    give each new load a larger id; re-running the last id (after a failed
+    run) finishes that load from its staged merge.  The table is read back
+    with ``streaming.ontime_stream.read_current_flights``.
     """
     OntimeBatchMerger(StreamFolders(table_root))(raw, batch_id)
 

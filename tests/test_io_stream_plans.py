@@ -70,7 +70,8 @@ def test_stream_merge_is_idempotent_and_order_free(spark, small_dir, scratch):
     merger = st.OntimeBatchMerger(forward)
     for i, b in enumerate(batches):
         merger(b, i)
-    merger(batches[1], 1)
+    merger(batches[2], 2)
+    merger(batches[1], 3)
     backward = st.StreamFolders(os.path.join(scratch, "backward"))
     merger = st.OntimeBatchMerger(backward)
     for i, b in enumerate(reversed(batches)):
@@ -137,3 +138,26 @@ def test_every_batch_job_reads_the_raw_lines_once(spark, small_dir):
     for job in jobs:
         plan = _plan(job(spark, small_dir))
         assert plan.count("ontime.parquet") <= 1, job.__name__
+
+
+def test_replay_after_a_crash_mid_rewrite_loses_nothing(spark, small_dir, scratch):
+    raw = load_ontime(spark, small_dir)
+    names = sorted(r[0] for r in raw.select("src_file").distinct().collect())
+    first, second = raw.filter(F.col("src_file").isin(names[::2])), raw.filter(
+        F.col("src_file").isin(names[1::2]))
+    folders = st.StreamFolders(os.path.join(scratch, "state"))
+    merger = st.OntimeBatchMerger(folders)
+    merger(first, 0)
+    merger(second, 1)
+    # a rewrite that stopped half way: the stored files of one month the
+    # batch rewrites are gone
+    staged = spark.read.parquet(os.path.join(folders.staging, "batch_id=1", "rows"))
+    month = staged.agg(F.max("fl_month")).first()[0]
+    month_dir = os.path.join(folders.flights, f"fl_month={month}")
+    for name in os.listdir(month_dir):
+        os.remove(os.path.join(month_dir, name))
+    merger(second, 1)
+    assert_same_rows(
+        st.read_current_flights(spark, folders),
+        ingest.current_flights(spark, small_dir).toPandas(),
+    )
