@@ -119,8 +119,30 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
 
 
 def current_flights(raw: DataFrame) -> DataFrame:
-    """One row per flight from its most recent line (``FLIGHT_KEY``)."""
-    return latest_per_key(good_lines(raw), FLIGHT_KEY, LINE_KEY)
+    """One row per flight from its most recent line (``FLIGHT_KEY``).
+
+    Header and short lines are dropped before the search for the latest
+    version.  Lines whose date cannot be read are dropped after it: their
+    null date makes them flights of their own, so they never displace a
+    real version, and testing them above the window keeps the date parsed
+    once per line (a filter below would be pushed down and parse it a
+    second time).  The plain ``rank = 1`` conjunct lets Spark keep only the
+    best row per key inside each map task.
+    """
+    lines = raw.filter(~is_header_line() & F.col("arr_time_blk").isNotNull()).select(
+        lenient_int("year").alias("year"),
+        lenient_int("month").alias("month"),
+        *typed_columns(raw),
+        lenient_double("arr_delay").alias("arr_delay"),
+    )
+    w = Window.partitionBy(*FLIGHT_KEY).orderBy(*[F.col(c).desc_nulls_last() for c in LINE_KEY])
+    rank = F.col("_version_rank")
+    dated = F.when(F.col("fl_date").isNull(), F.lit(False)).otherwise(rank == 1)
+    return (
+        lines.withColumn("_version_rank", F.row_number().over(w))
+        .filter((rank == 1) & dated)
+        .drop("_version_rank")
+    )
 
 
 def with_month_index(flights: DataFrame) -> DataFrame:

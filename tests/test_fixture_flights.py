@@ -180,3 +180,24 @@ def test_stream_reads_landing_csv_files(spark, tmp_path):
             for r in st.read_airport_day_traffic(spark, folders).collect()}
     assert days == {("2014-01-01", "AAA"): 3, ("2014-01-01", "BBB"): 2,
                     ("2015-01-01", "AAA"): 2, ("2015-01-01", "BBB"): 2}
+
+
+def test_unreadable_dates_are_quarantined_not_flights(spark):
+    from aerotrace.schema import ONTIME_RAW_SCHEMA
+
+    good = _line(0, EIGHT_FLIGHTS[0])
+    # made-up broken copies of the same flight in a later file: a day that
+    # does not exist and a third date layout
+    broken = []
+    for text in ["2014-02-30", "01.01.2014"]:
+        row = list(good)
+        row[ONTIME_TEXT_FIELDS.index("fl_date")] = text
+        broken.append(row)
+    rows = [tuple(good) + ("otp_2014_01_000.csv", 2)] + [
+        tuple(b) + ("otp_2014_02_000.csv", 2 + i) for i, b in enumerate(broken)
+    ]
+    raw = spark.createDataFrame(rows, ONTIME_RAW_SCHEMA)
+    current = fl.current_flights(raw).collect()
+    assert [(str(r.fl_date), r.src_file) for r in current] == [("2014-01-01", "otp_2014_01_000.csv")]
+    reasons = sorted(r.reason for r in fl.rejected_lines(raw).collect())
+    assert reasons == ["bad_date", "bad_date"]

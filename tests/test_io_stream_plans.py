@@ -103,7 +103,8 @@ def test_plans_have_no_python_evaluation(spark, small_dir):
 
 def test_scan_is_pruned_and_filtered(spark, small_dir):
     plan = _plan(reports.flights_per_carrier(spark, small_dir))
-    assert "PushedFilters: [Not(EqualNullSafe(year,YEAR))]" in plan
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line][0]
+    assert "Not(EqualNullSafe(year,YEAR))" in pushed and "IsNotNull(arr_time_blk)" in pushed
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     read = scan.split("ReadSchema: ")[1]
     assert "carrier" in read and "dest_city_name" not in read and "taxi_out" not in read
