@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotrace.llm.storage import keep_table, read_table
+from aerotrace.llm.storage import keep, read_table
 from aerotrace.llm.words import text_slices
 
 END_OF_DOCUMENT = 0
@@ -144,7 +144,7 @@ def fill_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Other columns pass through; ``worker`` and ``place`` are used up.
     """
     spark = pieces.sparkSession
-    pieces = keep_table(pieces, "pieces")
+    pieces = keep(pieces, "pieces")
     made = pieces.groupBy("length", "worker").agg(F.count("*").alias("made"))
     before = Window.partitionBy("length").orderBy("worker").rowsBetween(Window.unboundedPreceding, -1)
     firsts = made.select("length", "worker", F.coalesce(F.sum("made").over(before), F.lit(0)).alias("first"))

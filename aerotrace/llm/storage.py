@@ -20,15 +20,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def keep(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and read it back from shared storage, so later
-    steps neither repeat the work nor depend on one executor's disk."""
-    ensure_checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def keep_table(frame: DataFrame, purpose: str) -> DataFrame:
-    """As ``keep``, but stored as Parquet: smaller, and read by column."""
+def keep(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once, as a Parquet table on shared storage, and read it
+    back.  Later steps then neither repeat the work nor depend on the disk of an
+    executor that may be lost."""
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
     frame.write.parquet(path)
