@@ -201,4 +201,4 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and the one to keep of each."""
     docs = read_table(spark, tables_dir, "documents")
-    return near_duplicate_components(docs).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return near_duplicate_components(docs).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerotrace.session import ensure_checkpoint_dir
 from aerotrace.sources.tables import table_path
@@ -28,3 +29,10 @@ def keep(frame: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def without_keys(frame: DataFrame, keys: DataFrame, key: str, most_broadcast: int = 1_000_000) -> DataFrame:
+    """Rows of ``frame`` whose ``key`` is not in ``keys``.  Up to
+    ``most_broadcast`` keys go to every worker; more are joined by a shuffle."""
+    keys = keep(keys.select(key).distinct(), "keys")
+    return frame.join(F.broadcast(keys) if keys.count() <= most_broadcast else keys, key, "left_anti")
