@@ -2,7 +2,7 @@
 
     python -m aerotrace.cli reports --tables DIR --out DIR
     python -m aerotrace.cli ingest  --tables DIR --table DIR --quarantine DIR
-    python -m aerotrace.cli upsert  --lines PATH --root DIR --batch-id N [--csv]
+    python -m aerotrace.cli upsert  --lines PATH --root DIR [--csv]
     python -m aerotrace.cli stream  --landing DIR --root DIR [--available-now]
     python -m aerotrace.cli query   NAME --tables DIR --out DIR
 
@@ -50,7 +50,6 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("upsert", help="merge new on-time files into the current flights table")
     p.add_argument("--lines", required=True, help="Parquet lines, or CSV files with --csv")
     p.add_argument("--root", required=True)
-    p.add_argument("--batch-id", type=int, required=True)
     p.add_argument("--csv", action="store_true")
 
     p = sub.add_parser("stream", help="ingest files as they land in a folder")
@@ -75,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
         ingest.write_flights_table(load_ontime(spark, args.tables), args.table, args.quarantine)
     elif args.command == "upsert":
         lines = read_ontime_csv(spark, args.lines) if args.csv else read_ontime(spark, args.lines)
-        ingest.upsert_current_flights(lines, args.root, args.batch_id)
+        ingest.upsert_current_flights(lines, args.root)
     elif args.command == "stream":
         query = start_ontime_stream(
             spark, args.landing, StreamFolders(args.root),

@@ -23,7 +23,8 @@ from aerotrace.schema import FLIGHT_COLUMNS
 from aerotrace.session import ensure_checkpoint_dir
 from aerotrace.sources import sinks
 from aerotrace.sources.tables import load_airports, load_ontime
-from aerotrace.streaming.ontime_stream import OntimeBatchMerger, StreamFolders
+from aerotrace.staging import keep
+from aerotrace.streaming.ontime_stream import OntimeMerger, StreamFolders
 
 INGEST_COLUMNS = ["year", "month", *[c for c in FLIGHT_COLUMNS]]
 
@@ -57,19 +58,18 @@ def flight_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.flight_corrections(load_ontime(spark, tables_dir))
 
 
-def upsert_current_flights(raw: DataFrame, table_root: str, batch_id: int) -> None:
+def upsert_current_flights(raw: DataFrame, table_root: str) -> None:
     """Merge on-time lines (for example one month's file) into the current
     flights table kept under ``table_root``, on the flight key.
 
     Only the flight months the lines touch are rewritten; the latest
     version of each flight wins, so merging files one at a time in any
     order, or merging a file again, gives the same table as computing the
-    current flights of all files at once.  ``batch_id`` numbers the loads:
-    give each new load a larger id; re-running the last id (after a failed
-    run) finishes that load from its staged merge.  The table is read back
-    with ``streaming.ontime_stream.read_current_flights``.
+    current flights of all files at once.  A load that failed is finished by
+    the next one.  The table is read back with
+    ``streaming.ontime_stream.read_current_flights``.
     """
-    OntimeBatchMerger(StreamFolders(table_root))(raw, batch_id)
+    OntimeMerger(StreamFolders(table_root)).merge(raw)
 
 
 def write_flights_table(raw: DataFrame, table_dir: str, quarantine_dir: str) -> None:
@@ -81,7 +81,7 @@ def write_flights_table(raw: DataFrame, table_dir: str, quarantine_dir: str) ->
     """
     (
         typed_flight_lines(raw)
-        .repartition("year", "month")
+        .hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .partitionBy("year", "month")
         .parquet(table_dir)
@@ -117,23 +117,21 @@ def run_flight_reports(
     """Compute every batch report from one read of ``raw`` and write each to
     ``out_dir/<report>`` as CSV with a header (replacing earlier output).
 
-    The current flights are computed once and checkpointed to the shared
-    checkpoint folder, so the fifteen reports scan that compact table
-    instead of re-reading and re-de-duplicating the raw files, and a lost
-    executor does not send them back to the raw input.  Each report is
+    The current flights are computed once and kept as Parquet on shared
+    storage, so each of the fifteen reports scans its own columns of that
+    compact table instead of re-reading and re-de-duplicating the raw files.  Each report is
     small; it is cached, counted and written.  The reports are independent,
     so ``parallel_reports`` of them are submitted at a time from driver
     threads and share the cluster.  Airport locations are also written as
     GeoJSON Point features.  Returns (report, rows).
     """
     spark = raw.sparkSession
-    ensure_checkpoint_dir(spark)
     needed = [
         "fl_date", "carrier", "origin", "dest", "origin_airport_id", "dest_airport_id",
         "origin_city_name", "dest_city_name", "dep_time_blk", "dep_del15", "arr_del15",
         "carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay",
     ]
-    flights = fl.with_month_index(fl.current_flights(raw).select(*needed)).checkpoint()
+    flights = keep(fl.with_month_index(fl.current_flights(raw).select(*needed)), "current-flights")
 
     def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, report = item

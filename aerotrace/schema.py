@@ -29,12 +29,6 @@ ONTIME_RAW_SCHEMA = T.StructType(
     ]
 )
 
-# A CSV file carries only the text fields; file name and line number are
-# attached on read.
-ONTIME_CSV_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in ONTIME_TEXT_FIELDS]
-)
-
 # The five arrival-delay causes, in the order the delay reports list them.
 DELAY_CAUSES = [
     "nas_delay",

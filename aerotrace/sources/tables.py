@@ -11,10 +11,10 @@ from pyspark.sql import types as T
 from aerotrace.schema import (
     AIRPORT_MERGES_SCHEMA,
     AIRPORTS_SCHEMA,
-    ONTIME_CSV_SCHEMA,
     ONTIME_RAW_SCHEMA,
     STATE_SHAPES_SCHEMA,
 )
+from aerotrace.sources.csv_lines import number_lines, ontime_fields, with_file
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -28,27 +28,10 @@ def read_ontime(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ontime_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Raw on-time lines straight from monthly CSV files.
-
-    Header lines stay in as data, exactly as in the stored table, so that the
-    same cleaning applies to both.  Quoted fields may contain commas.
-    ``src_file`` is the file's name.  A CSV reader cannot see line numbers,
-    so ``src_line`` is null here: repeated lines then collapse as identical
-    rows, and among corrections inside one file the choice is arbitrary.
-    """
-    df = (
-        spark.read.schema(ONTIME_CSV_SCHEMA)
-        .option("header", "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    return df.select(
-        *ONTIME_CSV_SCHEMA.fieldNames(),
-        F.col("_metadata.file_name").alias("src_file"),
-        F.lit(None).cast("bigint").alias("src_line"),
-    )
+    """Raw on-time lines straight from monthly CSV files, as the stored table has
+    them: header lines are rows, blank fields are ``''``, and ``src_file`` and
+    ``src_line`` say where a line comes from."""
+    return ontime_fields(number_lines(with_file(spark.read.text(paths)))).drop("n_fields")
 
 
 def read_airports(spark: SparkSession, path: str) -> DataFrame:
@@ -79,41 +62,69 @@ def load_airport_merges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_airport_merges(spark, table_path(tables_dir, "airport_merges"))
 
 
+def load_ontime_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered CSV files as stored text: ``file_name``, ``line_no``, ``line``."""
+    return spark.read.schema("file_name string, line_no bigint, line string").parquet(
+        table_path(tables_dir, "ontime_lines"))
+
+
+def load_airport_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered GeoJSON files as stored text: ``file_name``, ``document``."""
+    return spark.read.schema("file_name string, document string").parquet(
+        table_path(tables_dir, "airport_files"))
+
+
+# A character that no file holds: blank text is then not taken for a null.
+NO_TEXT = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A CSV file or folder with a header line, read with a declared schema
-    (lookups and results written earlier); quoted fields may hold commas."""
+    """A CSV file or folder with a header line, read with a declared schema.
+    Text written by ``sinks.sink_csv`` comes back unchanged."""
     return (
         spark.read.schema(schema)
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", NO_TEXT)
+        .option("multiLine", "true")
         .csv(path)
     )
 
 
-def read_geojson_points(spark: SparkSession, path: str, properties) -> DataFrame:
-    """Point features as rows: ``longitude``, ``latitude`` and the declared
-    ``properties`` fields (a ``StructType``).
+def geojson_points(documents: DataFrame, document: str, properties: T.StructType) -> DataFrame:
+    """One row per feature of the GeoJSON texts in column ``document``, each a
+    FeatureCollection or a single Feature: its ``position`` in the collection from
+    1, ``longitude``, ``latitude`` and ``properties``, beside the other columns.
 
-    Reads newline-delimited features (one ``Feature`` per line, as
-    ``sinks.sink_geojson_points`` writes).  A null geometry gives null
-    coordinates.
+    A null geometry gives null coordinates; a height is ignored.
     """
-    schema = T.StructType([
-        T.StructField("type", T.StringType()),
-        T.StructField("geometry", T.StructType([
-            T.StructField("type", T.StringType()),
-            T.StructField("coordinates", T.ArrayType(T.DoubleType())),
-        ])),
+    feature = [
+        T.StructField("geometry", T.StructType([T.StructField("coordinates", T.ArrayType(T.DoubleType()))])),
         T.StructField("properties", properties),
-    ])
-    features = spark.read.schema(schema).json(path)
-    coords = F.col("geometry.coordinates")
-    return features.select(
-        F.get(coords, 0).alias("longitude"),
-        F.get(coords, 1).alias("latitude"),
-        "properties.*",
-    )
+    ]
+    schema = T.StructType([T.StructField("features", T.ArrayType(T.StructType(feature))), *feature])
+    parsed = F.from_json(document, schema)
+    others = [name for name in documents.columns if name != document]
+    single = F.array(F.struct(F.col("parsed.geometry"), F.col("parsed.properties")))
+    rows = documents.select(*others, parsed.alias("parsed")).select(
+        *others, F.posexplode(F.coalesce("parsed.features", single)).alias("place", "feature"))
+    coordinates = F.col("feature.geometry.coordinates")
+    return rows.select(
+        *others, (F.col("place") + 1).alias("position"), F.get(coordinates, 0).alias("longitude"),
+        F.get(coordinates, 1).alias("latitude"), F.col("feature.properties").alias("properties"))
+
+
+def read_geojson_points(spark: SparkSession, path: str, properties: T.StructType,
+                        whole_files: bool = False) -> DataFrame:
+    """Point features as rows: ``longitude``, ``latitude`` and the declared
+    ``properties`` fields.
+
+    Reads one feature per line, as ``sinks.sink_geojson_points`` writes them, or
+    with ``whole_files`` one document per file, as mapping tools export them.
+    """
+    text = spark.read.text(path, wholetext=whole_files)
+    return geojson_points(text, "value", properties).select("longitude", "latitude", "properties.*")
 
 
 def read_geojson_regions(spark: SparkSession, path: str, id_field: str = "region_id",

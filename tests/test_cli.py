@@ -13,6 +13,5 @@ def test_query_and_upsert_commands(spark, small_dir, scratch):
     assert back.count() > 0 and "flights" in back.columns
     root = os.path.join(scratch, "current")
     assert cli.main(["--master", "local[2]", "upsert", "--lines",
-                     os.path.join(small_dir, "ontime.parquet"), "--root", root,
-                     "--batch-id", "0"]) == 0
+                     os.path.join(small_dir, "ontime.parquet"), "--root", root]) == 0
     assert os.path.isdir(os.path.join(root, "current_flights"))

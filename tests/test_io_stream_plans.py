@@ -4,10 +4,12 @@ plans stay on the JVM with pruned, filtered scans."""
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerotrace.operators import flights as fl
 from aerotrace.plans import ingest, network, reports, series
+from aerotrace.schema import ONTIME_RAW_SCHEMA, ONTIME_TEXT_FIELDS
 from aerotrace.sources import sinks
 from aerotrace.sources.tables import load_ontime
 from aerotrace.streaming import ontime_stream as st
@@ -38,7 +40,7 @@ def test_geojson_points(spark, scratch):
                     features[f["properties"]["airport"]] = f
     assert features["AAA"]["geometry"] == {"type": "Point", "coordinates": [-70.25, 1.5]}
     assert features["BBB"]["geometry"] is None
-    assert features["BBB"]["properties"]["latitude"] is None
+    assert features["BBB"]["properties"] == {"airport": "BBB"}
 
 
 def test_flights_table_write(spark, small_dir, scratch):
@@ -67,13 +69,13 @@ def test_stream_merge_is_idempotent_and_order_free(spark, small_dir, scratch):
     names = sorted(r[0] for r in raw.select("src_file").distinct().collect())
     batches = [raw.filter(F.col("src_file").isin(names[i::3])) for i in range(3)]
     forward = st.StreamFolders(os.path.join(scratch, "forward"))
-    merger = st.OntimeBatchMerger(forward)
+    merger = st.OntimeMerger(forward)
     for i, b in enumerate(batches):
         merger(b, i)
     merger(batches[2], 2)
     merger(batches[1], 3)
     backward = st.StreamFolders(os.path.join(scratch, "backward"))
-    merger = st.OntimeBatchMerger(backward)
+    merger = st.OntimeMerger(backward)
     for i, b in enumerate(reversed(batches)):
         merger(b, i)
     expected = ingest.current_flights(spark, small_dir).toPandas()
@@ -122,8 +124,8 @@ def test_file_by_file_upserts_equal_current_flights(spark, small_dir, scratch):
     groups = [names[i:i + 10] for i in range(0, len(names), 10)]
     root = os.path.join(scratch, "table")
     for i, group in enumerate(groups):
-        ingest.upsert_current_flights(raw.filter(F.col("src_file").isin(group)), root, i)
-    ingest.upsert_current_flights(raw.filter(F.col("src_file").isin(groups[0])), root, len(groups))
+        ingest.upsert_current_flights(raw.filter(F.col("src_file").isin(group)), root)
+    ingest.upsert_current_flights(raw.filter(F.col("src_file").isin(groups[0])), root)
     assert_same_rows(
         st.read_current_flights(spark, st.StreamFolders(root)),
         ingest.current_flights(spark, small_dir).toPandas(),
@@ -141,24 +143,72 @@ def test_every_batch_job_reads_the_raw_lines_once(spark, small_dir):
         assert plan.count("ontime.parquet") <= 1, job.__name__
 
 
-def test_replay_after_a_crash_mid_rewrite_loses_nothing(spark, small_dir, scratch):
+def test_next_load_finishes_one_that_stopped_mid_rewrite(spark, small_dir, scratch):
     raw = load_ontime(spark, small_dir)
-    names = sorted(r[0] for r in raw.select("src_file").distinct().collect())
-    first, second = raw.filter(F.col("src_file").isin(names[::2])), raw.filter(
-        F.col("src_file").isin(names[1::2]))
+    even = F.pmod(F.xxhash64("src_file"), F.lit(2)) == 0
     folders = st.StreamFolders(os.path.join(scratch, "state"))
-    merger = st.OntimeBatchMerger(folders)
-    merger(first, 0)
-    merger(second, 1)
-    # a rewrite that stopped half way: the stored files of one month the
-    # batch rewrites are gone
-    staged = spark.read.parquet(os.path.join(folders.staging, "batch_id=1", "rows"))
-    month = staged.agg(F.max("fl_month")).first()[0]
+    merger = st.OntimeMerger(folders)
+    merger.merge(raw.filter(even))
+    merger.merge(raw.filter(~even))
+    # a rewrite that stopped half way: the files of one month are gone, and
+    # the load is still noted as pending
+    month = spark.read.parquet(folders.staged).agg(F.max("fl_month")).first()[0]
     month_dir = os.path.join(folders.flights, f"fl_month={month}")
     for name in os.listdir(month_dir):
         os.remove(os.path.join(month_dir, name))
-    merger(second, 1)
+    merger._note(spark, True)
+    merger.merge(raw.limit(0))
     assert_same_rows(
         st.read_current_flights(spark, folders),
         ingest.current_flights(spark, small_dir).toPandas(),
     )
+
+
+def _flight(number, delay, file):
+    """A made-up complete line for the test."""
+    fields = dict.fromkeys(ONTIME_TEXT_FIELDS, "") | {
+        "year": "2015", "month": "1", "fl_date": "2015-01-05", "unique_carrier": "AA", "carrier": "AA",
+        "fl_num": str(number), "origin": "AAA", "dest": "BBB", "arr_time_blk": "0800-0859", "arr_delay_new": delay,
+    }
+    return (*(fields[name] for name in ONTIME_TEXT_FIELDS), file, number)
+
+
+def test_loads_in_any_order_keep_later_corrections(spark, scratch):
+    lines = lambda *rows: spark.createDataFrame(list(rows), ONTIME_RAW_SCHEMA)
+    old = lines(_flight(1, "5.00", "otp_2015_01_000.csv"), _flight(2, "6.00", "otp_2015_01_000.csv"))
+    correction = lines(_flight(1, "50.00", "otp_2015_02_000.csv"), _flight(3, "7.00", "otp_2015_02_000.csv"))
+    new = lines(_flight(4, "8.00", "otp_2015_03_000.csv"))
+    folders = st.StreamFolders(os.path.join(scratch, "state"))
+    merger = st.OntimeMerger(folders)
+    held = lambda: {r.fl_num: r.arr_delay_new for r in st.read_current_flights(spark, folders).collect()}
+    merger(old, 0)
+    merger(correction, 1)
+    merger(old, 0)  # the old file again, after its correction
+    assert held() == {1: 50.0, 2: 6.0, 3: 7.0}
+    merger(new, 1)  # another file under a number that was used, as after a reset checkpoint
+    assert held() == {1: 50.0, 2: 6.0, 3: 7.0, 4: 8.0}
+
+
+def test_a_damaged_table_is_an_error_and_not_an_empty_one(spark, scratch):
+    path = os.path.join(scratch, "flights")
+    assert st.read_if_written(spark, path, st.STORED).count() == 0
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.parquet"), "w") as file:
+        file.write("not a table")
+    with pytest.raises(Exception):
+        st.read_if_written(spark, path, st.STORED).count()
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, small_dir, scratch):
+    raw = load_ontime(spark, small_dir)
+    with_small_parts = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300b",
+                        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "300b"}
+    for name, value in with_small_parts.items():
+        spark.conf.set(name, value)
+    try:
+        ingest.write_flights_table(raw, os.path.join(scratch, "t"), os.path.join(scratch, "q"))
+    finally:
+        for name in with_small_parts:
+            spark.conf.unset(name)
+    files = os.listdir(os.path.join(scratch, "t", "year=2015", "month=7"))
+    assert sum(name.endswith(".parquet") for name in files) > 1
