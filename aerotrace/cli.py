@@ -16,13 +16,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from aerotrace.plans import ingest, network, reports, series, sketches
+from aerotrace.plans import ingest, network, operations, reports, series, sketches
 from aerotrace.session import build_session
 from aerotrace.sources import sinks
 from aerotrace.sources.tables import load_airports, load_ontime, read_ontime, read_ontime_csv
 from aerotrace.streaming.ontime_stream import StreamFolders, start_ontime_stream
 
-JOB_MODULES = [reports, series, network, ingest, sketches]
+JOB_MODULES = [reports, series, network, ingest, operations, sketches]
 
 
 def _job(name: str):

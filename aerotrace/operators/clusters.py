@@ -119,7 +119,6 @@ def density_clusters(
     y_col: str,
     eps: float = 2.0,
     min_points: int = 4,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """Each row with ``cluster`` (smallest id among the core points of its
     cluster, null for noise), ``is_core`` and ``is_noise``.
@@ -184,7 +183,8 @@ def density_clusters(
         .distinct()
     ).checkpoint()
     labels = nodes.checkpoint()
-    for _ in range(max_rounds):
+    # Labels only ever fall, so this ends when none does.
+    while True:
         offered = links.join(labels.withColumnRenamed("node", "b_node"), "b_node").select(
             F.col("a_node").alias("node"), "label"
         )
@@ -198,8 +198,6 @@ def density_clusters(
         labels = updated
         if done:
             break
-    else:
-        raise RuntimeError(f"density clustering did not converge in {max_rounds} rounds")
     point_label = core_node.join(labels, "node").select("pid", "label")
     core_cluster = point_label.select(
         F.col("pid").alias(id_col), F.col("label").alias("cluster"), F.lit(True).alias("is_core")

@@ -118,8 +118,9 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
     )
 
 
-def current_flights(raw: DataFrame) -> DataFrame:
-    """One row per flight from its most recent line (``FLIGHT_KEY``).
+def current_flights(raw: DataFrame, further: dict[str, Column] | None = None) -> DataFrame:
+    """One row per flight from its most recent line (``FLIGHT_KEY``), with
+    ``further`` columns of that line by name.
 
     Header and short lines are dropped before the search for the latest
     version.  Lines whose date cannot be read are dropped after it: their
@@ -134,6 +135,7 @@ def current_flights(raw: DataFrame) -> DataFrame:
         lenient_int("month").alias("month"),
         *typed_columns(raw),
         lenient_double("arr_delay").alias("arr_delay"),
+        *(column.alias(name) for name, column in (further or {}).items()),
     )
     w = Window.partitionBy(*FLIGHT_KEY).orderBy(*[F.col(c).desc_nulls_last() for c in LINE_KEY])
     rank = F.col("_version_rank")

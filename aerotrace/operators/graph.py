@@ -10,10 +10,13 @@ is empty.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotrace.session import ensure_checkpoint_dir
+from aerotrace.staging import keep
 
 
 def route_graph_edges(flights: DataFrame) -> DataFrame:
@@ -99,42 +102,32 @@ def contract(edges: DataFrame, mapping: DataFrame) -> DataFrame:
     ).select("src", "dst", "src_state", "dst_state", "weight")
 
 
-def hop_distances(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def hop_distances(edges: DataFrame) -> DataFrame:
     """Unweighted directed shortest-path lengths from every vertex.
 
     Returns (source, target, hops) for every reachable pair, including
-    (v, v, 0).  Raises if the search has not converged after ``max_rounds``
-    rounds rather than returning partial distances.
+    (v, v, 0).  A round only writes the pairs it finds, and the search ends when a
+    round finds none.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    adjacency = edges.select(F.col("src").alias("target"), F.col("dst").alias("next")).distinct()
-    adjacency = adjacency.checkpoint()
-    start = (
+    ensure_checkpoint_dir(edges.sparkSession)
+    adjacency = edges.select(F.col("src").alias("target"), F.col("dst").alias("next")).distinct().checkpoint()
+    frontier = (
         adjacency.select(F.explode(F.array("target", "next")).alias("id"))
         .distinct()
-        .select(F.col("id").alias("source"), F.col("id").alias("target"),
-                F.lit(0).alias("hops"))
-    )
-    visited = start.checkpoint()
-    frontier = visited
-    rounds = 0
-    while True:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"hop search did not converge in {max_rounds} rounds")
-        reached = (
+        .select(F.col("id").alias("source"), F.col("id").alias("target"), F.lit(0).alias("hops"))
+    ).checkpoint()
+    visited = frontier
+    for hops in count(1):
+        frontier = (
             frontier.join(adjacency, "target")
             .select("source", F.col("next").alias("target"))
             .distinct()
             .join(visited.select("source", "target"), ["source", "target"], "left_anti")
-            .withColumn("hops", F.lit(rounds))
+            .withColumn("hops", F.lit(hops))
         ).checkpoint()
-        if reached.isEmpty():
-            break
-        visited = visited.unionByName(reached).checkpoint()
-        frontier = reached
-    return visited
+        if frontier.isEmpty():
+            return visited
+        visited = visited.unionByName(frontier)
 
 
 def connectivity_scores(hops: DataFrame) -> DataFrame:
@@ -192,54 +185,68 @@ def graph_size(edges: DataFrame, label: str) -> DataFrame:
     )
 
 
-def number_vertices(vertices: DataFrame) -> DataFrame:
-    """Vertices numbered 1..n by id.
+def number_rows(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Number the rows 1, 2, ... in column ``name``, by the ``order`` columns.
 
-    The numbering is one ordered pass over the vertex list (airports, a few
-    hundred rows), the only step here that runs in one partition; edges
-    stay distributed and pick up the numbers through a join.
+    Rows are sorted over all workers.  Each part's rows are counted, and a row's
+    number is the count of earlier parts plus its place.
+    """
+    placed = keep(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .withColumn("place", F.monotonically_increasing_id()), "ordered")
+    part = F.shiftright("place", 33).alias("part")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(part).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("held")).select(
+        "part", (F.coalesce(F.sum("held").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return placed.withColumn("part", part).join(parts, "part").withColumn(
+        name, F.col("place") + F.col("shift")).drop("place", "part", "shift")
+
+
+def network_lines(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """The graph in the Pajek network text layout: ``line_no`` from 1, ``line``.
+
+    After ``*vertices n`` comes a line per vertex in the order of ids: number, id
+    in quotes, x, y and state.  After ``*arcs`` comes a line per edge: the numbers
+    of both ends and the weight.  An unknown position or state is left out.
     """
-    return vertices.withColumn("number", F.row_number().over(Window.orderBy("id")))
+    quoted = lambda name: F.concat(F.lit('"'), F.col(name), F.lit('"'))
+    numbered = keep(number_rows(vertices, ["id"], "number"), "numbered")
+    total = numbered.count()
+    position = F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.concat_ws(" ", "x", "y"))
+    vertex_lines = numbered.select(
+        (F.col("number") + 1).alias("line_no"),
+        F.concat_ws(" ", "number", quoted("id"), position, F.concat(F.lit("state "), quoted("state"))).alias("line"))
+    ends = numbered.select("id", "number")
+    arcs = edges.join(ends.toDF("src", "from"), "src").join(ends.toDF("dst", "to"), "dst")
+    arc_lines = number_rows(arcs.select("from", "to", "weight"), ["from", "to"], "arc").select(
+        (F.col("arc") + total + 2).alias("line_no"), F.concat_ws(" ", "from", "to", "weight").alias("line"))
+    headers = edges.sparkSession.createDataFrame(
+        [(1, f"*vertices {total}"), (total + 2, "*arcs")], "line_no bigint, line string")
+    return headers.unionByName(vertex_lines).unionByName(arc_lines)
 
 
-def pajek_lines(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """The graph in the Pajek network text layout as ``(section, seq, line)``.
+def importance(edges: DataFrame, damping: float = 0.85, precision: float = 1e-7) -> DataFrame:
+    """PageRank of every vertex over weighted edges, as (``id``, ``importance``).
 
-    Vertex lines: ``number "id" x y state "name"``; arc lines:
-    ``src_number dst_number weight``.  The header lines ``*vertices n`` and
-    ``*arcs`` are rows with ``seq`` 0.
+    Vertices without outgoing edges share their importance among all.  That adds
+    the same to every vertex, so it is left out of the rounds and made up for by
+    scaling the sum to 1.  The rounds end when all later ones together could change
+    no value by more than ``precision`` of it.  Ten rounds are planned at a time.
     """
-    numbered = number_vertices(vertices)
-    vertex_lines = numbered.select(
-        F.lit("vertices").alias("section"),
-        F.col("number").cast("bigint").alias("seq"),
-        F.concat_ws(
-            " ",
-            F.col("number").cast("string"),
-            F.concat(F.lit('"'), F.col("id"), F.lit('"')),
-            F.coalesce(F.format_number("x", 4), F.lit("0.0")),
-            F.coalesce(F.format_number("y", 4), F.lit("0.0")),
-            F.lit("state"),
-            F.concat(F.lit('"'), F.coalesce(F.col("state"), F.lit("")), F.lit('"')),
-        ).alias("line"),
-    )
-    ids = numbered.select("id", "number")
-    arcs = (
-        edges.join(ids.withColumnsRenamed({"id": "src", "number": "s"}), "src")
-        .join(ids.withColumnsRenamed({"id": "dst", "number": "d"}), "dst")
-    )
-    arc_lines = arcs.select(
-        F.lit("arcs").alias("section"),
-        (F.col("s").cast("bigint") * F.lit(1_000_000) + F.col("d")).alias("seq"),
-        F.concat_ws(" ", F.col("s").cast("string"), F.col("d").cast("string"),
-                    F.col("weight").cast("string")).alias("line"),
-    )
-    headers = vertices.agg(F.count(F.lit(1)).alias("n")).select(
-        F.inline(F.array(
-            F.struct(F.lit("vertices").alias("section"), F.lit(0).cast("bigint").alias("seq"),
-                     F.concat(F.lit("*vertices "), F.col("n").cast("string")).alias("line")),
-            F.struct(F.lit("arcs").alias("section"), F.lit(0).cast("bigint").alias("seq"),
-                     F.lit("*arcs").alias("line")),
-        ))
-    )
-    return headers.unionByName(vertex_lines).unionByName(arc_lines)
+    out = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    vertices = keep(graph_vertices(edges), "vertices")
+    links = edges.join(out, "src").select(
+        F.col("src").alias("id"), "dst", (damping * F.col("weight") / F.col("total")).alias("share"))
+    # A link without a share keeps a vertex's own value from round to round.
+    links = keep(links.unionByName(
+        vertices.select("id", F.col("id").alias("dst"), F.lit(None).cast("double").alias("share"))), "links")
+    passed = F.coalesce(F.col("share") * F.col("gained"), F.lit(0.0))
+    held = F.when(F.col("share").isNull(), F.col("value")).otherwise(passed)
+    ranks = vertices.withColumns({"value": F.lit(1.0), "gained": F.lit(1.0)})
+    while True:
+        for _ in range(10):
+            ranks = links.join(ranks, "id").groupBy(F.col("dst").alias("id")).agg(
+                F.sum(held).alias("value"), F.sum(passed).alias("gained"))
+        ranks = keep(ranks, "importance")
+        total, gained = ranks.agg(F.sum("value"), F.sum("gained")).first()
+        if (gained or 0) * damping / (1 - damping) <= precision:  # every value is at least 1
+            return ranks.select("id", (F.col("value") / F.lit(total)).alias("importance"))

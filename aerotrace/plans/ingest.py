@@ -15,15 +15,23 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerotrace.operators import delays, flights as fl, lines, traffic
-from aerotrace.schema import FLIGHT_COLUMNS
+from aerotrace.schema import FLIGHT_COLUMNS, FLIGHT_KEY, LINE_KEY, ONTIME_TEXT_FIELDS
 from aerotrace.session import ensure_checkpoint_dir
 from aerotrace.sources import sinks
-from aerotrace.sources.tables import load_airports, load_ontime
-from aerotrace.staging import keep
+from aerotrace.sources.csv_lines import ontime_fields
+from aerotrace.sources.tables import (
+    geojson_points,
+    load_airport_files,
+    load_airports,
+    load_ontime,
+    load_ontime_lines,
+)
+from aerotrace.staging import keep, new_folder
 from aerotrace.streaming.ontime_stream import OntimeMerger, StreamFolders
 
 INGEST_COLUMNS = ["year", "month", *[c for c in FLIGHT_COLUMNS]]
@@ -168,3 +176,58 @@ def airport_location_features(spark: SparkSession, tables_dir: str) -> DataFrame
     return sinks.geojson_points(located, "longitude", "latitude").select(
         F.col("value").alias("feature")
     )
+
+
+AIRPORT_PROPERTIES = T.StructType([T.StructField(name, T.StringType()) for name in ("Airport", "Name", "City")])
+
+
+def load_airport_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports from delivered GeoJSON files, one row per feature."""
+    return geojson_points(load_airport_files(spark, tables_dir), "document", AIRPORT_PROPERTIES).select(
+        "file_name", "position", F.col("properties.Airport").alias("airport_code"),
+        F.col("properties.Name").alias("airport_name"), F.col("properties.City").alias("city"),
+        "longitude", "latitude")
+
+
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """Files that hold the same lines under the same numbers as one with a
+    smaller name: ``file_name``, ``first_name``.
+
+    Files are compared by the number of lines and two sums of line hashes, which
+    need no order.
+    """
+    sums = [F.sum(F.xxhash64("line_no", "line", F.lit(salt)).cast("decimal(38,0)")).alias(f"sum_{salt}")
+            for salt in (1, 2)]
+    files = lines.groupBy("file_name").agg(F.count("*").alias("held"), *sums)
+    alike = Window.partitionBy("held", "sum_1", "sum_2")
+    return files.withColumn("first_name", F.min("file_name").over(alike)).where(
+        "file_name <> first_name").select("file_name", "first_name")
+
+
+def deliver_files(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Turn delivered CSV lines (``file_name``, ``line_no``, ``line``) into current
+    flights with ``reports``, the number of a flight's lines.
+
+    Writes to ``out_dir``: ``flights``, ``quarantine`` (bad lines with file, line
+    number and reason) and ``skipped_files`` (files delivered before).
+    """
+    spark = lines.sparkSession
+    repeated_files(lines).write.mode("overwrite").parquet(f"{out_dir}/skipped_files")
+    skipped = spark.read.schema("file_name string, first_name string").parquet(f"{out_dir}/skipped_files")
+    fields = ontime_fields(lines.join(skipped, "file_name", "left_anti")).where(~fl.is_header_line())
+    typed = fields.select(*fl.typed_columns(fields), "n_fields")
+    reason = F.when(F.col("n_fields") != len(ONTIME_TEXT_FIELDS), "field_count").when(
+        F.col("fl_date").isNull(), fl.BAD_DATE)
+    judged = keep(typed.withColumn("reason", reason), "delivered-lines")
+    judged.where("reason is not null").select("src_file", "src_line", "reason").write.mode(
+        "overwrite").parquet(f"{out_dir}/quarantine")
+    flight = Window.partitionBy(*FLIGHT_KEY)
+    counted = judged.where("reason is null").withColumn("reports", F.count("*").over(flight))
+    flights = fl.latest_per_key(counted, FLIGHT_KEY, LINE_KEY).select(*FLIGHT_COLUMNS, "reports")
+    flights.write.mode("overwrite").parquet(f"{out_dir}/flights")
+    return spark.read.schema(flights.schema).parquet(f"{out_dir}/flights")
+
+
+def load_delivered_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run ``deliver_files``, by default into a new folder on shared storage."""
+    return deliver_files(load_ontime_lines(spark, tables_dir), out_dir or new_folder(spark, "delivered"))

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["ontime", "airports", "state_shapes", "airport_merges"]
+TABLES = ["ontime", "airports", "state_shapes", "airport_merges", "ontime_lines", "airport_files"]
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:

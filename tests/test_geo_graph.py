@@ -166,13 +166,49 @@ def test_ranked_top_k(spark):
     assert [r.state for r in top[:4]] == ["s00", "s04", "s08", "s12"]
 
 
-def test_pajek_export_numbers_vertices_and_arcs(spark, small_dir):
-    lines = network.route_graph_export(spark, small_dir)
-    header = lines.filter("seq = 0").collect()
-    n_vertices = network.route_graph_vertices(spark, small_dir).count()
-    assert sorted(r.line for r in header) == ["*arcs", f"*vertices {n_vertices}"]
-    assert lines.filter("section = 'arcs' and seq > 0").count() == \
-        network.route_graph_edges(spark, small_dir).count()
+def test_network_text_of_a_small_graph(spark):
+    edges, _, _ = _fixture_graph(spark)
+    vertices = spark.createDataFrame(
+        [("a1", -70.123456, 40.5, "Alpha"), ("a2", None, None, None), ("b1", 1.0, 2.0, "Beta Land"),
+         ("c1", 3.0, 4.0, None), ("d1", None, None, "Delta")],
+        "id string, x double, y double, state string",
+    )
+    lines = graph.network_lines(vertices, edges).orderBy("line_no").collect()
+    assert [r.line_no for r in lines] == list(range(1, 14))
+    assert [r.line for r in lines] == [
+        "*vertices 5", '1 "a1" -70.123456 40.5 state "Alpha"', '2 "a2"', '3 "b1" 1.0 2.0 state "Beta Land"',
+        '4 "c1" 3.0 4.0', '5 "d1" state "Delta"',
+        "*arcs", "1 2 5", "1 3 2", "2 3 3", "3 1 4", "3 4 1", "5 2 1"]
+
+
+def test_importance_solves_its_equations(spark):
+    edges, _, _ = _fixture_graph(spark)
+    got = {r.id: r.importance for r in graph.importance(edges).collect()}
+    links = {(r.src, r.dst): r.weight for r in edges.collect()}
+    out = {v: sum(w for (a, _), w in links.items() if a == v) for v in got}
+    lost = sum(got[v] for v in got if not out[v])
+    for vertex, value in got.items():
+        into = sum(got[a] * w / out[a] for (a, b), w in links.items() if b == vertex)
+        assert abs(value - 0.15 / 5 - 0.85 * (into + lost / 5)) < 1e-7
+    assert abs(sum(got.values()) - 1) < 1e-9
+
+
+def test_state_exports(spark, small_dir, scratch):
+    features = network.state_connectivity_features(spark, small_dir, f"{scratch}/features")
+    scores = {r.state: r.score for r in network.state_connectivity(spark, small_dir).collect()}
+    text = [json.loads(r.value) for r in spark.read.text(f"{scratch}/features").collect()]
+    assert len(text) == features.count() >= len(scores)
+    for feature in text:
+        assert feature["properties"]["score"] == scores[feature["properties"]["state"]]
+        assert feature["geometry"]["type"] in ("Polygon", "MultiPolygon")
+        assert "geometry" not in feature["properties"]
+    study = network.connectivity_study_batch(spark, small_dir, f"{scratch}/study")
+    rows = {r.output: r.rows for r in study.collect()}
+    assert rows["state_connectivity"] == len(scores) and len(rows) == 9
+    contracted = network.state_contracted_graph(spark, small_dir)
+    vertices = graph.graph_vertices(contracted).count()
+    assert rows["state_graph_export"] == 2 + vertices + contracted.count()
+    assert spark.read.text(f"{scratch}/study/state_graph_export").count() == rows["state_graph_export"]
 
 
 def test_state_graph_keeps_total_weight(spark, small_dir):

@@ -12,6 +12,7 @@ JOB_MODULES = [
     "aerotrace.plans.series",
     "aerotrace.plans.network",
     "aerotrace.plans.ingest",
+    "aerotrace.plans.operations",
     "aerotrace.plans.sketches",
 ]
 
