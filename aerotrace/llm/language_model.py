@@ -25,12 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.llm.storage import keep, read_table
+from aerotrace.llm.storage import read_table
 from aerotrace.llm.words import sequence_hashes, word_hashes
+from aerotrace.staging import keep
 
 ORDER = 2
 BACKOFF = 0.4
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 10 << 20
 
 COUNTS = "block long, size int, range long, grams binary, counts binary"
 TOTALS = "block long, size int, range long, totals binary"
@@ -45,9 +46,11 @@ class Grams:
         self.ends = np.flatnonzero(within) + size - 1
         self.keys, self.which, self.counts = np.unique(
             sequence_hashes(words, size)[within], return_inverse=True, return_counts=True)
-        place = owner[self.ends] * np.int64(len(self.keys)) + self.which
-        _, same, times = np.unique(place, return_inverse=True, return_counts=True)
-        self.own = times[same]
+        self.own = np.empty(len(self.ends), np.int64)
+        of = owner[self.ends]
+        for begin, end in zip(*(np.searchsorted(of, np.unique(of), side=side) for side in ("left", "right"))):
+            _, same, times = np.unique(self.which[begin:end], return_inverse=True, return_counts=True)
+            self.own[begin:end] = times[same]
 
 
 def count_ranges(keys: np.ndarray, ranges: int) -> np.ndarray:
