@@ -27,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.llm.storage import keep, read_table
+from aerotrace.llm.storage import read_table
 from aerotrace.llm.words import shingle_sets, text_slices
+from aerotrace.staging import keep
 
 CONTAINED = 0.8
 MOST_KEPT = 16
@@ -84,8 +85,9 @@ def leaked_items(docs: DataFrame, items: DataFrame, contained: float = CONTAINED
     sketches = items.select("item", "size_class", F.explode("sketch").alias("hash"))
     # Hashes are unsigned, so in signed order the negative ones are the largest.
     order = F.struct(F.col("hash") < 0, F.col("hash"))
-    partitions = [(np.uint64(row["hash"] % (1 << 64)), bit_field(sketches.where(F.col("size_class") == row["size_class"])))
-                  for row in sketches.groupBy("size_class").agg(F.max_by("hash", order).alias("hash")).collect()]
+    largest = sketches.groupBy("size_class").agg(F.max_by("hash", order).alias("hash")).collect()
+    partitions = [(np.uint64(row["hash"] % (1 << 64)),
+                   bit_field(sketches.where(F.col("size_class") == row["size_class"]))) for row in largest]
     every = bit_field(items.select(F.explode("shingles").alias("hash")))
 
     def look_up(batches):

@@ -31,12 +31,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.llm.storage import keep, read_table
+from aerotrace.llm.storage import read_table
 from aerotrace.llm.words import text_slices
+from aerotrace.staging import keep
 
 LEAST_IMPORTANCE = 0.5
 CONTENT_WEIGHT = 0.9
 LEAST_PAGES = 10
+# Elements nested deeper belong to the branch around them.
+DEEPEST_BRANCH = 64
 BROADCAST_NODES = 100_000
 
 # Elements that have no end tag, and those that flow within a line of text.
@@ -50,7 +53,7 @@ SCOPES = set("ul ol dl table body article section div".split())
 # Elements that are branches of the style tree.
 BRANCHES = set("div section nav header footer aside form ul ol table article main".split())
 
-NEVER_TEXT = set("head script style template noscript iframe object svg canvas audio video map".split())
+NEVER_TEXT = set("head title script style template noscript iframe object svg canvas audio video map".split())
 NEVER_MAIN = set("nav footer aside form button select textarea dialog menu".split())
 NOISE_WORDS = set(
     "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion "
@@ -61,6 +64,8 @@ NOISE_WORDS = set(
     "comment comments disqus reply replies respond related recommended recommendations".split())
 # These name a page's frame outside the article, but an article's title within.
 FRAME_WORDS = {"header"}
+# A page may end within a tag or comment, which is then no text.
+CUT_TAG = re.compile(r"<[A-Za-z/!?]")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -118,7 +123,7 @@ class PageReader(HTMLParser):
         noise = (noise or tag in NEVER_MAIN or not names.isdisjoint(NOISE_WORDS) or "hidden" in attributes
                  or not (article or main) and (tag == "header" or not names.isdisjoint(FRAME_WORDS)))
         article = article or tag == "article" and not noise
-        if tag in BRANCHES:
+        if tag in BRANCHES and len(branches) < DEEPEST_BRANCH:
             style = f"{branches[-1] if branches else 0}/{tag}.{re.sub('[0-9]+', '', attributes.get('class') or '')}"
             node = xxhash.xxh64_intdigest(style) >> 1
             branches = (*branches, node)
@@ -148,7 +153,8 @@ def read_page(html: str | None) -> tuple[list[dict], list[dict]]:
     """
     reader = PageReader()
     reader.feed(html or "")
-    reader.close()
+    if not CUT_TAG.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     marked = 3 if any(block[3] and not block[2] for block in reader.blocks) else 4
     marked = marked if any(block[marked] and not block[2] for block in reader.blocks) else None

@@ -32,8 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotrace.llm.components import connected_components
-from aerotrace.llm.storage import keep, read_table
+from aerotrace.llm.storage import read_table
 from aerotrace.llm.words import mix, shingle_sets, text_slices
+from aerotrace.staging import keep
 
 BANDS, BAND_PLACES = 50, 10
 PERCENT = 85
@@ -53,7 +54,8 @@ def similarity_sketch(items: np.ndarray, places: int) -> np.ndarray:
         last = min(end, first + max(1, 2 * places // len(items)))
         number = np.arange(first, last, dtype=np.uint64)[:, None]
         hashed = mix(items[None, :] ^ mix(number + np.uint64(1)))
-        place = hashed % np.uint64(places) if first < places else np.broadcast_to(number - np.uint64(places), hashed.shape)
+        given = np.broadcast_to(number - np.uint64(places), hashed.shape)
+        place = hashed % np.uint64(places) if first < places else given
         value = (number << np.uint64(48)) | (hashed >> np.uint64(16))
         np.minimum.at(sketch, place.ravel().astype(np.int64), value.ravel())
         first = last

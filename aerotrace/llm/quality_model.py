@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.llm.storage import keep, read_table
+from aerotrace.llm.storage import read_table
 from aerotrace.llm.words import sequence_hashes, text_bytes, text_slices, word_hashes
+from aerotrace.staging import keep
 
 FOLDS = 5
 MOST_LABELLED = 200_000
@@ -152,7 +153,8 @@ def fit_model(rows: DataFrame) -> Model | None:
             .agg(F.count("*").alias("rows"), F.avg("good").alias("good")).orderBy("bin").collect())
     # One good and one bad row at the ends keep probabilities off 0 and 1.
     bins = np.array([-1, *(row["bin"] for row in held), BINS + 1])
-    rises = isotonic(np.array([0, *(row["good"] for row in held), 1.0]), np.array([1, *(row["rows"] for row in held), 1]))
+    shares = np.array([0, *(row["good"] for row in held), 1.0])
+    rises = isotonic(shares, np.array([1, *(row["rows"] for row in held), 1]))
     model.raw = (bins + 0.5) * 2 / BINS - 0.5
     # A slight slope inside level stretches keeps the order of the ridge scores.
     model.probability = 0.998 * rises + 0.002 * np.linspace(0, 1, len(rises))
@@ -175,7 +177,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     fold = F.crc32(F.col(key).cast("string").cast("binary")) % FOLDS
     described = keep(described, "statistics").withColumn("fold", F.coalesce(fold, F.lit(0)))
 
-    known = labels.select(key, F.col(label).cast("double").alias("good")).where("good is not null").dropDuplicates([key])
+    known = labels.select(key, F.col(label).cast("double").alias("good")).where("good is not null")
+    known = known.dropDuplicates([key])
     known = described.where("fold <> 0").join(known, key)
     share = min(1.0, most_labelled / max(1, known.count()))
     sampled = F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20))
@@ -190,7 +193,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     def predict(batches):
         for batch in batches:
             score = model.predict(as_matrix(batch["statistics"]))
-            yield pa.RecordBatch.from_arrays([batch[key], batch["held_out"], pa.array(score)], [key, "held_out", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch[key], batch["held_out"], pa.array(score)], [key, "held_out", "score"])
 
     return described.select(key, (F.col("fold") == 0).alias("held_out"), "statistics").mapInArrow(
         predict, f"`{key}` {kind}, held_out boolean, score double")

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerotrace.llm.storage import new_folder, read_table
+from aerotrace.llm.storage import read_table
+from aerotrace.staging import new_folder
 
 BUCKET_BYTES = 64 << 20
 ROW_BYTES = 16

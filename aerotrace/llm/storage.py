@@ -1,38 +1,22 @@
-"""Reading corpus tables and keeping intermediate results on shared storage."""
+"""Reading corpus tables, and removing rows by key."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.session import ensure_checkpoint_dir
 from aerotrace.sources.tables import table_path
+from aerotrace.staging import keep
+
+MOST_BROADCAST = 1_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Path of a folder that does not exist yet, on the storage that all
-    executors share."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def keep(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``frame`` once, as a Parquet table on shared storage, and read it
-    back.  Later steps then neither repeat the work nor depend on the disk of an
-    executor that may be lost."""
-    spark = frame.sparkSession
-    path = new_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def without_keys(frame: DataFrame, keys: DataFrame, key: str, most_broadcast: int = 1_000_000) -> DataFrame:
+def without_keys(frame: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``frame`` whose ``key`` is not in ``keys``.  Up to
-    ``most_broadcast`` keys go to every worker; more are joined by a shuffle."""
+    ``MOST_BROADCAST`` keys go to every worker; more are joined by a shuffle."""
     keys = keep(keys.select(key).distinct(), "keys")
-    return frame.join(F.broadcast(keys) if keys.count() <= most_broadcast else keys, key, "left_anti")
+    return frame.join(F.broadcast(keys) if keys.count() <= MOST_BROADCAST else keys, key, "left_anti")

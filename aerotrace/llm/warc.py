@@ -30,7 +30,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotrace.llm.storage import new_folder, read_table
+from aerotrace.llm.storage import read_table
+from aerotrace.staging import new_folder
 
 RANGE_BYTES = 64 << 20
 FILE_BYTES = 32 << 20
@@ -151,7 +152,8 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
         store, path = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for file in batch.column("file").to_pylist():
-                with store.open_input_stream(f"{path}/{file}", compression=None) as raw, gzip.GzipFile(fileobj=raw) as archive:
+                with (store.open_input_stream(f"{path}/{file}", compression=None) as raw,
+                      gzip.GzipFile(fileobj=raw) as archive):
                     rows, held = [], 0
                     for row in parse_archive(archive):
                         if not payloads:

@@ -24,7 +24,8 @@ from aerotrace.llm.near_duplicates import near_duplicate_components
 from aerotrace.llm.packing import cut_documents, fill_sequences, read_tokenizer
 from aerotrace.llm.quality_rules import judge_quality
 from aerotrace.llm.secret_scan import scan_secrets
-from aerotrace.llm.storage import keep, read_table, without_keys
+from aerotrace.llm.storage import read_table, without_keys
+from aerotrace.staging import keep
 
 MASK = "[secret]"
 

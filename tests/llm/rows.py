@@ -16,7 +16,8 @@ def odd_docs(spark, extra: str = ""):
     texts = [None, "", " \t\n", "word", prose(1), prose(1), "x" * 300_000, prose(2, 60_000), "Ünïcödé £ 🙂 " * 9,
              prose(3) + "\x1c\x85  end"]
     rows = [(number, text, None, "here", None) for number, text in enumerate(texts)]
-    return spark.createDataFrame([*rows, rows[4]], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    return spark.createDataFrame(
+        [*rows, rows[4]], "doc_id bigint, text string, lang string, source string, n_chars bigint")
 
 
 def no_docs(spark):

@@ -85,7 +85,8 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     texts += [None, "", "one", "one", "One\ttwo", texts[5]]
     texts = dict(enumerate(texts))
     expected, sizes = linked(texts)
-    found = near_duplicate_components(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = near_duplicate_components(docs).collect()
     assert {row.doc_id: row.component_id for row in found} == expected
     assert {row.doc_id: row.n_shingles for row in found} == sizes
     assert 40 < len(set(expected.values())) < len(texts) - 60
@@ -94,8 +95,9 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
 def test_connecting_links_across_a_split():
     random_ = np.random.default_rng(2)
     base = random_.integers(0, 1 << 63, 40, dtype=np.uint64)
-    sets = [np.unique(np.concatenate([random_.permutation(base)[:random_.integers(33, 41)],
-                                      random_.integers(0, 1 << 63, random_.integers(0, 4), dtype=np.uint64)])) for _ in range(40)]
+    others = lambda: random_.integers(0, 1 << 63, random_.integers(0, 4), dtype=np.uint64)
+    sets = [np.unique(np.concatenate([random_.permutation(base)[:random_.integers(33, 41)], others()]))
+            for _ in range(40)]
     alike = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b))
     every = [(a, b) for a in range(40) for b in range(40) if a < b and alike(sets[a], sets[b])]
     assert components(connecting_links(sets, 85), range(40)) == components(every, range(40))
@@ -114,7 +116,8 @@ def test_language_scores_by_definition(spark):
     texts = {n: prose(n, 5 + 7 * n) for n in range(30)} | {90: None, 91: "", 92: "unheard of", 93: prose(3, 26)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
     own = {key: (text or "").lower().split() for key, text in texts.items()}
-    single, pairs = (Counter(gram for words in own.values() for gram in zip(*(words[i:] for i in range(size)))) for size in (1, 2))
+    single = Counter(gram for words in own.values() for gram in zip(words))
+    pairs = Counter(gram for words in own.values() for gram in zip(words, words[1:]))
     found = {row.doc_id: row for row in corpus_scores(docs, block_bytes=3000).collect()}
     for key, words in own.items():
         held = Counter(zip(words)) + Counter(zip(words, words[1:]))
@@ -133,10 +136,12 @@ def test_language_scores_by_definition(spark):
 
 
 def test_shards_hold_every_row_once(spark, scratch):
-    docs = spark.range(1003).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), F.col("id").cast("int")).alias("text"))
+    docs = spark.range(1003).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("é"), F.col("id").cast("int")).alias("text"))
     whole = odd_docs(spark).select("doc_id", "text").unionByName(docs)
     written = write_shards(whole, f"{scratch}/a", 7, bucket_bytes=50_000).toPandas()
-    assert Counter(zip(written.doc_id, written.text.isna())) == Counter((r.doc_id, r.text is None) for r in whole.collect())
+    assert Counter(zip(written.doc_id, written.text.isna())) == Counter(
+        (row.doc_id, row.text is None) for row in whole.collect())
     sizes = written.groupby("shard").size()
     assert len(sizes) == 7 and sizes.max() - sizes.min() <= 1
     assert all(sorted(part.slot) == list(range(len(part))) for _, part in written.groupby("shard"))
@@ -223,17 +228,19 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head>
 
 
 def test_main_text_of_made_up_pages(spark):
-    pages = [(n, f"http://{'big' if n < 40 else 'small'}.example/{n}",
-              PAGE.format(tag="article" if n % 2 else "div", title=prose(n, 3), body=prose(n), promo="Join our club")) for n in range(43)]
-    pages += [(90, None, None), (91, "x", ""), (92, "x", "no markup &lt;here"), (93, "x", "<p>cut <b"), (94, "x", "<div>" * 3000)]
+    page = lambda n: PAGE.format(
+        tag="article" if n % 2 else "div", title=prose(n, 3), body=prose(n), promo="Join our club")
+    pages = [(n, f"http://{'big' if n < 40 else 'small'}.example/{n}", page(n)) for n in range(43)]
+    pages += [(90, None, None), (91, "x", ""), (92, "x", "no markup &lt;here"), (93, "x", "<p>cut <b"),
+              (94, "x", "<div>" * 3000)]
     found = {row.page_id: row.text for row in main_texts(
         spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
     for number in range(43):
         article = f"First par&t {prose(number)} unbroken word"
         # Without a marked article a page's title may count as its frame, and a
         # site of few pages can't show what they share.
-        wanted = [f"Titél {prose(number, 3)} {article}"] if number % 2 else [article] if number < 40 else [f"Join our club {article}"]
-        assert found[number] in wanted
+        before = f"Titél {prose(number, 3)} " if number % 2 else "" if number < 40 else "Join our club "
+        assert found[number] == before + article
     assert (found[90], found[91], found[92], found[93], found[94]) == ("", "", "no markup <here", "cut", "")
 
 

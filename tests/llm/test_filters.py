@@ -29,7 +29,8 @@ def test_rules_count_as_plain_python_does(spark):
     more = spark.createDataFrame([(100 + i, text) for i, text in enumerate(texts)], "doc_id bigint, text string")
     judged = judge_quality(odd_docs(spark).select("doc_id", "text").unionByName(more))
     for row in judged.collect():
-        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == plain_counts(row.text)
+        counts = (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words)
+        assert counts == plain_counts(row.text)
         assert row.base_failed == (row.n_words < 10 or 100 * row.n_repeat_words > 20 * row.n_words)
         assert not (row.base_failed and row.kept)
 
@@ -64,8 +65,8 @@ def test_secrets_by_form():
 
 def test_entropy_finds_keys_and_spares_words():
     assert [kind for kind, *_ in find_secrets(f"use {RANDOM} now")] == ["entropy"]
-    harmless = ["incomprehensibilities/electroencephalograph", "123e4567-e89b-12d3-a456-4266141740ab"[:8] + "-words-here-only",
-                "a" * 50, "EXAMPLE" + RANDOM, "https://example.org/one2/three4/five6"]
+    harmless = ["incomprehensibilities/electroencephalograph", "123e4567-e89b-12d3-a456-4266141740ab", "a" * 50,
+                "EXAMPLE" + RANDOM, "https://example.org/one2/three4/five6"]
     for text in harmless:
         assert not [span for span in find_secrets(text) if span[0] == "entropy"], text
 
@@ -96,7 +97,11 @@ def test_leaks_equal_brute_force(spark):
     edited[10] = edited[60] = "changed"
     texts = {1: prose(1, 3000) + " " + items[1] + " " + prose(2, 3000), 2: prose(3) + " " + half, 3: " ".join(edited),
              4: items[2].upper(), 5: prose(4, 5000), 6: None, 7: "", 8: "Two\twords", 9: "two words more"}
-    shingles = lambda text: {tuple(w[i:i + 5]) for w in [(text or "").lower().split()] for i in range(max(1, len(w) - 4)) if w}
+
+    def shingles(text):
+        own = (text or "").lower().split()
+        return {tuple(own[i:i + 5]) for i in range(max(1, len(own) - 4)) if own}
+
     expected = {}
     for doc, text in texts.items():
         for item, passage in items.items():
@@ -121,7 +126,8 @@ def test_quality_model_on_rows_it_never_saw(spark):
     bad = [(number, " ".join(word + "##" for word in prose(number).split())) for number in range(300, 600)]
     docs = spark.createDataFrame(good + bad, "doc_id bigint, text string")
     labels = docs.select("doc_id", F.when(F.col("doc_id") < 300, 1).otherwise(0).alias("quality"))
-    scores = score_quality(docs.unionByName(odd_docs(spark).select(F.col("doc_id") + 1000, "text").toDF("doc_id", "text")), labels)
+    odd = odd_docs(spark).select((F.col("doc_id") + 1000).alias("doc_id"), "text")
+    scores = score_quality(docs.unionByName(odd), labels)
     held = [row for row in scores.collect() if row.held_out and row.doc_id < 600]
     assert len(held) > 60 and all((row.score >= 0.3) == (row.doc_id < 300) for row in held)
     assert scores.where("score is null or score < 0 or score > 1").count() == 0 and scores.count() == 611
@@ -130,9 +136,11 @@ def test_quality_model_on_rows_it_never_saw(spark):
 
 
 def test_quality_model_ignores_held_out_labels(spark):
-    docs = spark.createDataFrame([(n, prose(n) if n % 2 else "##" + prose(n)) for n in range(200)], "doc_id bigint, text string")
+    docs = spark.createDataFrame(
+        [(n, prose(n) if n % 2 else "##" + prose(n)) for n in range(200)], "doc_id bigint, text string")
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
     wrong = labels.withColumn("quality", F.when(held, 1 - F.col("quality")).otherwise(F.col("quality")))
-    one, other = ({row.doc_id: row.score for row in score_quality(docs, given).collect()} for given in (labels, wrong))
+    one, other = ({row.doc_id: row.score for row in score_quality(docs, given).collect()}
+                  for given in (labels, wrong))
     assert one == pytest.approx(other, abs=1e-6)
