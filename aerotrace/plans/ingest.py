@@ -42,12 +42,16 @@ def typed_flight_lines(raw: DataFrame) -> DataFrame:
     return fl.distinct_lines(fl.good_lines(raw)).select(*INGEST_COLUMNS)
 
 
-def ingest_ontime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed_flight_lines(load_ontime(spark, tables_dir))
+def ingest_ontime(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write the flights table (see ``write_typed_lines``) to ``table_dir``, by
+    default a new folder on shared storage, and return it."""
+    return write_typed_lines(load_ontime(spark, tables_dir), table_dir or new_folder(spark, "flights-table"))
 
 
-def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fl.rejected_lines(load_ontime(spark, tables_dir))
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Write the rejected lines to ``quarantine_dir``, by default a new folder on
+    shared storage, and return them."""
+    return write_rejected_lines(load_ontime(spark, tables_dir), quarantine_dir or new_folder(spark, "quarantine"))
 
 
 def current_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,21 +84,30 @@ def upsert_current_flights(raw: DataFrame, table_root: str) -> None:
     OntimeMerger(StreamFolders(table_root)).merge(raw)
 
 
-def write_flights_table(raw: DataFrame, table_dir: str, quarantine_dir: str) -> None:
-    """Write the typed lines partitioned by year and month, and the rejected
-    lines (file, line, reason) to the quarantine folder.
-
-    Both writes replace earlier output.  Any number of files may be in
-    ``raw``; the partition layout lets later jobs prune by year and month.
-    """
+def write_typed_lines(raw: DataFrame, table_dir: str) -> DataFrame:
+    """Write the accepted lines partitioned by year and month, so that later jobs
+    prune by both, replacing earlier output; ``raw`` may hold any number of files."""
+    typed = typed_flight_lines(raw)
     (
-        typed_flight_lines(raw)
-        .hint("rebalance", "year", "month")
+        typed.hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .partitionBy("year", "month")
         .parquet(table_dir)
     )
-    fl.rejected_lines(raw).write.mode("overwrite").parquet(quarantine_dir)
+    return raw.sparkSession.read.schema(typed.schema).parquet(table_dir).select(*typed.columns)
+
+
+def write_rejected_lines(raw: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Write file, line and reason of each rejected line, replacing earlier output."""
+    rejected = fl.rejected_lines(raw)
+    rejected.write.mode("overwrite").parquet(quarantine_dir)
+    return raw.sparkSession.read.schema(rejected.schema).parquet(quarantine_dir)
+
+
+def write_flights_table(raw: DataFrame, table_dir: str, quarantine_dir: str) -> None:
+    """Write the typed lines and, apart from them, the rejected ones."""
+    write_typed_lines(raw, table_dir)
+    write_rejected_lines(raw, quarantine_dir)
 
 
 def _batch_reports(flights: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:

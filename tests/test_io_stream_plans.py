@@ -58,7 +58,7 @@ def test_batch_reports_write_every_report(spark, small_dir, scratch):
     out = ingest.flight_reports_batch(spark, small_dir, scratch)
     counts = dict(out.collect())
     assert len(counts) == 15
-    assert counts["busiest_routes"] == reports.busiest_routes(spark, small_dir).count()
+    assert counts == {name: getattr(reports, name)(spark, small_dir).count() for name in counts}
     back = spark.read.option("header", "true").csv(os.path.join(scratch, "flights_per_day"))
     assert back.count() == counts["flights_per_day"]
     assert os.path.isdir(os.path.join(scratch, "airport_locations_geojson"))
