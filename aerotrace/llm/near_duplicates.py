@@ -32,14 +32,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotrace.llm.components import connected_components
-from aerotrace.llm.storage import read_table
+from aerotrace.llm.storage import broadcast_if_small, read_table
 from aerotrace.llm.words import mix, shingle_sets, text_slices
 from aerotrace.staging import keep
 
 BANDS, BAND_PLACES = 50, 10
 PERCENT = 85
 BLOCK = 4000
-BROADCAST_ROWS = 1_000_000
 
 UNFILLED = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -143,8 +142,7 @@ def verified_links(groups: DataFrame, docs: DataFrame, key: str, text: str, perc
     blocks = F.ceil(F.col("members") / BLOCK)
     placed = keep(groups.join(sizes, "component").select(
         "node", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).alias("block")), "groups")
-    # Few documents resemble others; beyond a million the join shuffles instead.
-    side = F.broadcast(placed) if placed.count() <= BROADCAST_ROWS else placed
+    side = broadcast_if_small(placed)  # few documents resemble others
     schema = "node long, component long, blocks long, block long, items array<long>"
 
     def read_sets(batches):

@@ -22,6 +22,7 @@ import base64
 import gzip
 import hashlib
 import io
+import math
 import uuid
 from urllib.parse import quote
 
@@ -30,12 +31,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotrace.llm.storage import read_table
-from aerotrace.staging import new_folder
+from aerotrace.llm.storage import broadcast_if_small, read_table
+from aerotrace.staging import keep, new_folder
 
 RANGE_BYTES = 64 << 20
 FILE_BYTES = 32 << 20
-BINS = 1 << 16
+# Ranges are put together from stretches of the id, so many to a range on average.
+STRETCHES = 16
 CRAWL_TIME = "1970-01-01T00:00:00Z"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ID = "urn:page:"
@@ -78,16 +80,18 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
     pages = pages.withColumn("digest", F.sha1("html"))
 
     same = pages.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("copies"))
+    same = broadcast_if_small(keep(same.where("copies > 1").drop("copies"), "copied-payloads"))
     refers_to = F.when(F.col("page_id") != F.col("latest"), F.col("latest"))
-    linked = pages.join(same.where("copies > 1").drop("copies"), "digest", "left").withColumn("refers_to", refers_to)
+    linked = pages.join(same, "digest", "left").withColumn("refers_to", refers_to)
 
-    # Equal stretches of the id, at most BINS of them, joined into ranges.
-    span = pages.agg(F.min("page_id").alias("low"), F.max("page_id").alias("high")).first()
-    low, high = span["low"] or 0, span["high"] or 0
-    stretch = F.coalesce(F.floor((F.col("page_id") - low) / ((high - low) // BINS + 1)), F.lit(0))
+    size = F.octet_length("html") + 1
+    whole = pages.agg(F.min("page_id").alias("low"), F.max("page_id").alias("high"), F.sum(size).alias("bytes")).first()
+    low, high = whole["low"] or 0, whole["high"] or 0
+    width = (high - low) // (STRETCHES * math.ceil((whole["bytes"] or 1) / range_bytes)) + 1
+    stretch = F.coalesce(F.floor((F.col("page_id") - low) / width), F.lit(0))
     before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = pages.groupBy(stretch.alias("stretch")).agg(F.sum(F.octet_length("html")).alias("bytes")).select(
-        "stretch", F.floor(F.coalesce(F.sum("bytes").over(before), F.lit(0)) / range_bytes).alias("range"))
+    ranges = keep(pages.groupBy(stretch.alias("stretch")).agg(F.sum(size).alias("bytes")).select(
+        "stretch", F.floor(F.coalesce(F.sum("bytes").over(before), F.lit(0)) / range_bytes).alias("range")), "ranges")
 
     def write(part: pa.Table) -> pa.Table:
         store, path = fs.FileSystem.from_uri(folder)
@@ -114,8 +118,9 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
 
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
-    written = (linked.withColumn("stretch", stretch).join(ranges, "stretch").drop("stretch", "latest")
-               .groupBy("range").applyInArrow(write, MANIFEST))
+    # Both tables joined here are small, so the payloads move once, to their range.
+    written = (linked.withColumn("stretch", stretch).join(broadcast_if_small(ranges), "stretch")
+               .drop("stretch", "latest").groupBy("range").applyInArrow(write, MANIFEST))
     written.write.parquet(f"{folder}/manifest")
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
