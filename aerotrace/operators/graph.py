@@ -234,18 +234,26 @@ def importance(edges: DataFrame, damping: float = 0.85, precision: float = 1e-7)
     """
     out = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     vertices = keep(graph_vertices(edges), "vertices")
-    links = edges.join(out, "src").select(
-        F.col("src").alias("id"), "dst", (damping * F.col("weight") / F.col("total")).alias("share"))
-    # A link without a share keeps a vertex's own value from round to round.
-    links = keep(links.unionByName(
-        vertices.select("id", F.col("id").alias("dst"), F.lit(None).cast("double").alias("share"))), "links")
-    passed = F.coalesce(F.col("share") * F.col("gained"), F.lit(0.0))
-    held = F.when(F.col("share").isNull(), F.col("value")).otherwise(passed)
+    steps = keep(edges.join(out, "src").select(
+        F.col("src").alias("id"), "dst", (damping * F.col("weight") / F.col("total")).alias("share")), "steps")
+    onward = steps.select(F.col("id").alias("via"), F.col("dst").alias("end"), F.col("share").alias("further"))
+    two_steps = steps.join(onward, steps["dst"] == onward["via"]).groupBy("id", F.col("end").alias("dst")).agg(
+        F.sum(F.col("share") * F.col("further")).alias("share"))
+    # A round is two steps at once: ``adds`` is what an end gains in either, ``moves``
+    # what it passes on afterwards, and ``own`` the value that stays.
+    part = lambda frame, **parts: frame.select("id", "dst", *(
+        F.expr(parts.get(name, "0")).cast("double").alias(name) for name in ("own", "adds", "moves")))
+    links = keep(
+        part(steps, adds="share")
+        .unionByName(part(two_steps, adds="share", moves="share"))
+        .unionByName(part(vertices.withColumn("dst", F.col("id")), own="1"))
+        .groupBy("id", "dst").agg(*(F.sum(name).alias(name) for name in ("own", "adds", "moves"))), "links")
     ranks = vertices.withColumns({"value": F.lit(1.0), "gained": F.lit(1.0)})
     while True:
         for _ in range(10):
             ranks = links.join(ranks, "id").groupBy(F.col("dst").alias("id")).agg(
-                F.sum(held).alias("value"), F.sum(passed).alias("gained"))
+                F.sum(F.col("own") * F.col("value") + F.col("adds") * F.col("gained")).alias("value"),
+                F.sum(F.col("moves") * F.col("gained")).alias("gained"))
         ranks = keep(ranks, "importance")
         total, gained = ranks.agg(F.sum("value"), F.sum("gained")).first()
         if (gained or 0) * damping / (1 - damping) <= precision:  # every value is at least 1
