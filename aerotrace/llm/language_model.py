@@ -22,6 +22,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,7 +95,7 @@ def block_scores(block: pa.Table, totals: pa.Table, key: str, text: str, order:
     for size in range(1, order + 1):
         grams = Grams(owner, words, size)
         answers = [np.frombuffer(one.as_buffer(), np.uint64)
-                   for one in totals.filter(pa.compute.equal(totals["size"], size))["totals"]]
+                   for one in totals.filter(pc.equal(totals["size"], size))["totals"]]
         corpus = np.concatenate(answers).astype(np.int64) if answers else np.zeros(0, np.int64)
         others = np.zeros(len(words), np.int64)
         others[grams.ends] = corpus[grams.which] - grams.own

@@ -179,8 +179,8 @@ def verified_links(groups: DataFrame, docs: DataFrame, key: str, text: str, perc
 
 def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
                               percent: int = PERCENT) -> DataFrame:
-    """``key``, ``n_shingles`` and ``component_id``: the smallest key that links
-    of ``percent`` similarity or more lead to."""
+    """``key`` (a long), ``n_shingles`` and ``component_id``: the smallest key that
+    links of ``percent`` similarity or more lead to."""
     described = keep(describe_sets(docs, key, text), "sets")
     classes = keep(described.where("n_shingles > 0").groupBy("set_key").agg(
         F.min(key).alias("node"), F.min_by("bands", key).alias("bands")), "classes")

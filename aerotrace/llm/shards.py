@@ -18,7 +18,8 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +30,7 @@ BUCKET_BYTES = 64 << 20
 ROW_BYTES = 16
 
 
-def text_size(text: str) -> F.Column:
+def text_size(text: str) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
 
 
@@ -51,7 +52,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id",
                            T.StructField("slot", T.LongType())])
 
     def shuffle(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.take(pa.compute.sort_indices(bucket, [(key, "ascending"), (text, "ascending")]))
+        bucket = bucket.take(pc.sort_indices(bucket, [(key, "ascending"), (text, "ascending")]))
         generator = np.random.default_rng([seed, bucket["bucket"][0].as_py()])
         order = np.arange(len(bucket))
         generator.shuffle(order)
