@@ -95,12 +95,6 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
-def zero_if_missing(c: Column | str) -> Column:
-    """Null or NaN becomes 0."""
-    x = _col(c)
-    return F.coalesce(F.nanvl(x.cast("double"), F.lit(0.0)), F.lit(0.0))
-
-
 def null_if_sentinel(c: Column | str, sentinel: float = -1.0) -> Column:
     """A sentinel value (by default -1) marks a missing number."""
     x = _col(c).cast("double")
