@@ -17,8 +17,9 @@ Texts are compared by their sets of five-word shingles, in five steps:
     compared in blocks on many workers.
 5.  The verified links' connected components are the result.
 
-With 50 bands of 10 places, a pair of similarity 0.85 shares no key with chance
-2e-5, and more similar pairs with less.
+Bands have as many places as let a pair of just the wanted similarity share no key
+with chance 2e-5 at most, and more similar pairs with less: 50 bands of 10 places for
+0.85, 62 bands of 8 for 0.8.
 
 Defined results: a text without words has no shingles and is linked with
 nothing.  Rows that repeat a key share its result.  An empty table gives no rows.
@@ -36,7 +37,8 @@ from aerotrace.llm.storage import broadcast_if_small, read_table
 from aerotrace.llm.words import mix, shingle_sets, text_slices
 from aerotrace.staging import keep
 
-BANDS, BAND_PLACES = 50, 10
+SKETCH_PLACES = 500
+MOST_MISSED = 2e-5
 PERCENT = 85
 BLOCK = 4000
 
@@ -61,7 +63,16 @@ def similarity_sketch(items: np.ndarray, places: int) -> np.ndarray:
     return sketch
 
 
-def band_keys(sketch: np.ndarray, bands: int = BANDS) -> np.ndarray:
+def band_sizes(percent: int) -> tuple[int, int]:
+    """How many bands of how many places find pairs of ``percent`` similarity."""
+    for places in range(SKETCH_PLACES, 1, -1):
+        bands = SKETCH_PLACES // places
+        if (1 - (percent / 100) ** places) ** bands <= MOST_MISSED:
+            return bands, places
+    return SKETCH_PLACES, 1
+
+
+def band_keys(sketch: np.ndarray, bands: int) -> np.ndarray:
     rows = sketch.reshape(bands, -1)
     keys = np.arange(1, bands + 1, dtype=np.uint64)
     for column in rows.T:
@@ -69,10 +80,11 @@ def band_keys(sketch: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def describe_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
+def describe_sets(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     """Per document: ``n_shingles``, ``set_key`` (equal for equal sets) and the
     ``bands`` of its sketch."""
     schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, n_shingles long, set_key binary, bands array<long>"
+    bands, places = band_sizes(percent)
 
     def describe(batches):
         for batch in batches:
@@ -83,7 +95,7 @@ def describe_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
                     part.column(key),
                     pa.array([len(items) for items in sets], pa.int64()),
                     pa.array([b"".join(total.to_bytes(8, "little") for total in pair) for pair in totals], pa.binary()),
-                    pa.array([band_keys(similarity_sketch(items, BANDS * BAND_PLACES)) if len(items) else None
+                    pa.array([band_keys(similarity_sketch(items, bands * places), bands) if len(items) else None
                               for items in sets], pa.list_(pa.int64())),
                 ], [key, "n_shingles", "set_key", "bands"])
 
@@ -181,7 +193,7 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
                               percent: int = PERCENT) -> DataFrame:
     """``key`` (a long), ``n_shingles`` and ``component_id``: the smallest key that
     links of ``percent`` similarity or more lead to."""
-    described = keep(describe_sets(docs, key, text), "sets")
+    described = keep(describe_sets(docs, key, text, percent), "sets")
     classes = keep(described.where("n_shingles > 0").groupBy("set_key").agg(
         F.min(key).alias("node"), F.min_by("bands", key).alias("bands")), "classes")
 

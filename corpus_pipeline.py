@@ -28,6 +28,8 @@ from aerotrace.llm.storage import read_table, without_keys
 from aerotrace.staging import keep
 
 MASK = "[secret]"
+# Documents at least so similar, in percent, are near duplicates.
+ALIKE = 80
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,7 +38,8 @@ def keep_prose(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return without_keys(docs, near_duplicate_components(docs).where("doc_id <> component_id"), "doc_id")
+    groups = near_duplicate_components(docs, percent=ALIKE)
+    return without_keys(docs, groups.where("doc_id <> component_id"), "doc_id")
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

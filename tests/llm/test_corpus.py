@@ -92,6 +92,22 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     assert 40 < len(set(expected.values())) < len(texts) - 60
 
 
+def test_near_duplicates_from_a_lower_similarity(spark):
+    """Two far changes in 120 words leave a similarity of 0.84."""
+    texts = {}
+    for seed in range(40):
+        words = prose(seed).split()
+        texts[2 * seed] = " ".join(words)
+        words[30] = words[80] = "changed"
+        texts[2 * seed + 1] = " ".join(words)
+    docs = spark.createDataFrame([(key, text, None, None, None) for key, text in texts.items()], odd_docs(spark).schema)
+    assert linked(texts)[0] == {key: key for key in texts}
+    found = {row.doc_id: row.component_id for row in near_duplicate_components(docs, percent=80).collect()}
+    assert found == linked(texts, 80)[0] == {key: key - key % 2 for key in texts}
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {row.doc_id for row in left.collect()} == set(range(0, 80, 2))
+
+
 def test_connecting_links_across_a_split():
     random_ = np.random.default_rng(2)
     base = random_.integers(0, 1 << 63, 40, dtype=np.uint64)
