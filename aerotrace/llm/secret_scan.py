@@ -5,8 +5,10 @@ name, a cloud access key and a long hexadecimal string.  Any other long string
 without spaces is a candidate: a window slides over it, and the Shannon entropy
 of the window, kept up to date by counts, tells random keys from words.  Each
 character class has its own threshold, because a random string over few
-characters has less entropy.  An allow-list suppresses strings that look random
-but are harmless; it never touches the three patterns.
+characters has less entropy.  Where one of the three patterns covers a part of a
+candidate, the rest is judged by itself, and so are the stretches between
+separators if the whole doesn't look random.  An allow-list suppresses strings that
+look random but are harmless; it never touches the three patterns.
 
 Defined results: a null or empty text holds no secrets.  Rows are scanned one
 by one, so repeated rows get equal results.  All input columns stay; ``spans``
@@ -41,6 +43,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
+STRETCH = re.compile(r"[A-Za-z0-9]{%d,}" % WINDOW)
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,8 @@ class CharacterClass:
 CLASSES = (
     CharacterClass(re.compile(r"[0-9A-Fa-f]+"), (re.compile(r"[0-9]"), re.compile(r"[A-Fa-f]")), 3.0),
     CharacterClass(re.compile(r"[A-Z0-9]+"), (re.compile(r"[0-9]"), re.compile(r"[A-Z]")), 3.6),
+    # Words run together are as mixed as a key, but a number ends them at most.
+    CharacterClass(re.compile(r"[a-z0-9]+"), (re.compile(r"[0-9][a-z]+[0-9]"),), 3.6),
     CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]+"),
                    (re.compile(r"[0-9]"), re.compile(r"[a-z]"), re.compile(r"[A-Z]")), 3.8),
 )
@@ -66,7 +71,7 @@ ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}"),
     re.compile(r"sha(1|256|384|512)-.+", re.IGNORECASE),
     re.compile(r".*(example|placeholder|changeme|xxxx|0123456789|abcdefgh).*", re.IGNORECASE),
-    re.compile(r"(/?[A-Za-z_]+[0-9]{0,4}){2,}(/[A-Za-z_]+[0-9]{0,4})+/?"),
+    re.compile(r"/?[A-Za-z_]+[0-9]{0,4}(/[A-Za-z_]+[0-9]{0,4})+/?"),
 )
 
 
@@ -99,6 +104,17 @@ def looks_random(string: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> bool
     return False
 
 
+def random_spans(text: str, start: int, end: int, allowed: tuple[re.Pattern, ...]) -> list[tuple[int, int]]:
+    """What looks random in a candidate: all of it, or stretches between separators."""
+    string = text[start:end]
+    if looks_random(string, allowed):
+        return [(start, end)]
+    stretches = [match.span() for match in STRETCH.finditer(string) if looks_random(match.group(), allowed)]
+    if stretches and any(pattern.fullmatch(string) for pattern in allowed):
+        return []
+    return [(start + a, start + b) for a, b in stretches]
+
+
 def find_secrets(text: str | None, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret by start, then kind; positions count
     characters and ``end`` is exclusive."""
@@ -114,8 +130,10 @@ def find_secrets(text: str | None, allowed: tuple[re.Pattern, ...] = ALLOWED) ->
     known = sorted((start, end) for _, start, end in found)
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
-        if not any(a < end and start < b for a, b in known) and looks_random(match.group(), allowed):
-            found.append((3, start, end))
+        for a, b in [*((a, b) for a, b in known if a < end and start < b), (end, end)]:
+            if a - start >= WINDOW:
+                found += [(3, *span) for span in random_spans(text, start, a, allowed)]
+            start = max(start, b)
     return [(KINDS[kind], start, end) for kind, start, end in sorted(found, key=lambda span: (span[1], span[0]))]
 
 

@@ -71,6 +71,25 @@ def test_entropy_finds_keys_and_spares_words():
         assert not [span for span in find_secrets(text) if span[0] == "entropy"], text
 
 
+def test_entropy_finds_keys_without_capitals():
+    random = np.random.default_rng(5)
+    keys = ["".join(random.choice(list("abcdefghijklmnopqrstuvwxyz0123456789"), 32)) for _ in range(200)]
+    for wrap in ("use {} now", "id={}", "/files/{}/raw"):
+        texts = [wrap.format(key) for key in keys]
+        found = [[text[start:end] for _, start, end in find_secrets(text)] for text in texts]
+        assert sum(spans == [key] for spans, key in zip(found, keys)) > 190
+    for text in ("wintermorningriverstone2024", "sha256-" + RANDOM * 2, "one-long-title-of-2024-and-7-more-words"):
+        assert find_secrets(text) == [], text
+
+
+def test_entropy_judges_what_named_secrets_leave():
+    for between in "=/":
+        text = f"{KEY[:20].lower()} {KEY}{between}{RANDOM} end"
+        spans = find_secrets(text)
+        assert [kind for kind, *_ in spans] == ["access", "entropy"]
+        assert text[spans[1][1]: spans[1][2]] == between + RANDOM
+
+
 def test_entropy_by_counts_equals_entropy_by_definition():
     random = np.random.default_rng(3)
     for _ in range(50):
