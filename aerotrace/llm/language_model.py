@@ -30,7 +30,7 @@ from aerotrace.llm.storage import read_table
 from aerotrace.llm.words import sequence_hashes, word_hashes
 from aerotrace.staging import keep
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 BLOCK_BYTES = 10 << 20
 
@@ -38,6 +38,16 @@ COUNTS = "block long, size int, range long, grams binary, counts binary"
 TOTALS = "block long, size int, range long, totals binary"
 
 
+def pack(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack(packed: pa.BinaryScalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return planes.T.copy().view(kind).ravel()
+
+
 class Grams:
     """The n-grams of one size in a block: where each ends, which one it is, and
     how often its own document holds it."""
@@ -66,8 +76,9 @@ def block_counts(block: pa.Table, text: str, order: int, ranges: int) -> pa.Tabl
         grams = Grams(owner, words, size)
         held, begins = np.unique(count_ranges(grams.keys, ranges), return_index=True)
         for number, begin, end in zip(held.tolist(), begins, [*begins[1:], len(grams.keys)]):
-            rows.append((block["block"][0].as_py(), size, number, grams.keys[begin:end].tobytes(),
-                         grams.counts[begin:end].astype(np.uint32).tobytes()))
+            rows.append((block["block"][0].as_py(), size, number,
+                         pack(np.diff(grams.keys[begin:end], prepend=np.uint64(0))),
+                         pack(grams.counts[begin:end].astype(np.uint32))))
     kinds = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
     columns = list(zip(*rows)) or [[]] * 5
     return pa.table([pa.array(column, kind) for column, kind in zip(columns, kinds)],
@@ -76,13 +87,13 @@ def block_counts(block: pa.Table, text: str, order: int, ranges: int) -> pa.Tabl
 
 def range_totals(part: pa.Table) -> pa.Table:
     """Answer every block of a range with the corpus counts of its n-grams."""
-    grams = [np.frombuffer(one.as_buffer(), np.uint64) for one in part["grams"]]
-    counts = np.concatenate([np.frombuffer(one.as_buffer(), np.uint32) for one in part["counts"]])
+    grams = [np.cumsum(unpack(one, np.uint64), dtype=np.uint64) for one in part["grams"]]
+    counts = np.concatenate([unpack(one, np.uint32) for one in part["counts"]])
     keys, which = np.unique(np.concatenate(grams), return_inverse=True)
     totals = np.bincount(which, counts, len(keys))[which].astype(np.uint64)
     ends = np.cumsum([len(one) for one in grams])
     return part.select(["block", "size", "range"]).append_column("totals", pa.array(
-        [one.tobytes() for one in np.split(totals, ends[:-1])], pa.binary()))
+        [pack(one) for one in np.split(totals, ends[:-1])], pa.binary()))
 
 
 def block_scores(block: pa.Table, totals: pa.Table, key: str, text: str, order: int) -> pa.Table:
@@ -94,8 +105,7 @@ def block_scores(block: pa.Table, totals: pa.Table, key: str, text: str, order:
     context = None
     for size in range(1, order + 1):
         grams = Grams(owner, words, size)
-        answers = [np.frombuffer(one.as_buffer(), np.uint64)
-                   for one in totals.filter(pc.equal(totals["size"], size))["totals"]]
+        answers = [unpack(one, np.uint64) for one in totals.filter(pc.equal(totals["size"], size))["totals"]]
         corpus = np.concatenate(answers).astype(np.int64) if answers else np.zeros(0, np.int64)
         others = np.zeros(len(words), np.int64)
         others[grams.ends] = corpus[grams.which] - grams.own

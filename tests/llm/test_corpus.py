@@ -132,20 +132,20 @@ def test_language_scores_by_definition(spark):
     texts = {n: prose(n, 5 + 7 * n) for n in range(30)} | {90: None, 91: "", 92: "unheard of", 93: prose(3, 26)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
     own = {key: (text or "").lower().split() for key, text in texts.items()}
-    single = Counter(gram for words in own.values() for gram in zip(words))
-    pairs = Counter(gram for words in own.values() for gram in zip(words, words[1:]))
+    grams = lambda words: Counter(
+        tuple(words[end - size: end]) for size in (1, 2, 3) for end in range(size, len(words) + 1))
+    corpus = sum(map(grams, own.values()), Counter())
     found = {row.doc_id: row for row in corpus_scores(docs, block_bytes=3000).collect()}
     for key, words in own.items():
-        held = Counter(zip(words)) + Counter(zip(words, words[1:]))
-        others = sum(single.values()) - len(words)
+        others = corpus - grams(words)
+        other_words = sum(map(len, own.values())) - len(words)
         total = 0
-        for place, word in enumerate(words):
-            alone = (single[word,] - held[word,] or BACKOFF) / others
-            gram = tuple(words[place - 1: place + 1])
-            if place and pairs[gram] > held[gram]:
-                total += math.log((pairs[gram] - held[gram]) / (single[gram[:1]] - held[gram[:1]]))
-            else:
-                total += math.log(alone * (BACKOFF if place else 1))
+        for end in range(1, len(words) + 1):
+            longest = min(3, end)
+            seen = next((size for size in range(longest, 0, -1) if others[tuple(words[end - size: end])]), 0)
+            gram = tuple(words[end - seen: end])
+            score = others[gram] / others[gram[:-1]] if seen > 1 else (others[gram] if seen else BACKOFF) / other_words
+            total += math.log(score * BACKOFF ** (longest - max(seen, 1)))
         assert found[key].n_words == len(words)
         assert found[key].score == (pytest.approx(total / len(words)) if words else None)
     assert corpus_scores(odd_docs(spark)).count() == 11 and corpus_scores(no_docs(spark)).count() == 0
