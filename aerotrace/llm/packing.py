@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,17 +55,19 @@ class ByteTokenizer:
     """Ids of texts as packed little-endian 32-bit integers.
 
     ``definition`` is a tokenizer file's JSON text: a byte-level BPE model whose
-    ids follow the order of its merges.
+    ids follow the order of its merges.  Where a text spells out one of the file's added
+    tokens, that token's id stands for it.
     """
 
     def __init__(self, definition: str):
         import tiktoken
 
         vocabulary = json.loads(definition)["model"]["vocab"]
-        special = {token["content"] for token in json.loads(definition)["added_tokens"]}
+        special = {token["content"]: token["id"] for token in json.loads(definition)["added_tokens"]}
         byte = byte_characters()
         ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-        self.merge = tiktoken.Encoding("bytes", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("bytes", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=special)
+        self.merge = partial(encoding.encode, allowed_special="all")
 
     def encode(self, text: str) -> bytes:
         if len(text) <= LONG_TEXT:

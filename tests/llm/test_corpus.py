@@ -180,10 +180,10 @@ def test_tokenizer_equals_the_reference_library():
 
     definition = read_tokenizer()
     plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
     own = ByteTokenizer(definition)
     random_ = random.Random(4)
-    texts = ["", "<|endoftext|> a", "  it's\n\n fine ", prose(1), *(
+    assert np.frombuffer(own.encode("<|endoftext|>"), "<u4").tolist() == [50256]
+    texts = ["", "<|endoftext|> a", "one  <|endoftext|><|endoftext|>\n two<|endoftext", "  it's\n\n fine ", prose(1), *(
         "".join(random_.choices(" \n\tab'sé1.\x1c🙂", k=50)) for _ in range(300))]
     long = prose(9, 400_000)
     for text in (*texts, long[:1_200_000]):
