@@ -1,8 +1,8 @@
 """Write web pages as WARC archives, and read them back.
 
-Pages are cut into ranges of their id that hold about the same number of bytes.
-One task sorts a range and writes it as gzip records, starting a new file when
-the current one reaches its size.  HTTP and WARC headers and digests are made
+Pages are cut into ranges of their id that hold about the same number of bytes,
+however the ids are spread.  One task sorts a range and writes it as gzip records
+while it reads, starting a new file when the current one reaches its size.  HTTP and WARC headers and digests are made
 anew from the payload.  A file is written under a temporary name and renamed
 when complete, and only files listed in the manifest count, so a task that runs
 again replaces its files with the same bytes.  The same pages always give the
@@ -22,22 +22,20 @@ import base64
 import gzip
 import hashlib
 import io
-import math
 import uuid
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerotrace.llm.storage import broadcast_if_small, read_table
+from aerotrace.llm.words import text_slices
 from aerotrace.staging import keep, new_folder
 
 RANGE_BYTES = 64 << 20
 FILE_BYTES = 32 << 20
-# Ranges are put together from stretches of the id, so many to a range on average.
-STRETCHES = 16
 CRAWL_TIME = "1970-01-01T00:00:00Z"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ID = "urn:page:"
@@ -71,6 +69,27 @@ def record(page: dict, crawl_time: str = CRAWL_TIME) -> bytes:
     return gzip.compress("\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 5, mtime=0)
 
 
+def range_starts(sizes: DataFrame, range_bytes: int) -> list[str]:
+    """The first ``place`` of each range of about ``range_bytes`` of ``bytes``."""
+    parts = keep(sizes.repartitionByRange("place").withColumn("part", F.spark_partition_id()), "places")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = parts.groupBy("part").agg(F.sum("bytes").alias("held")).select(
+        "part", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("first"))
+    within = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    passed = F.col("first") + F.coalesce(F.col("passed"), F.lit(0))
+    starts = (parts.withColumn("passed", F.sum("bytes").over(within)).join(F.broadcast(firsts), "part")
+              .groupBy(F.floor(passed / range_bytes)).agg(F.min("place").alias("place")))
+    return sorted({row["place"] for row in starts.collect()}) or [""]
+
+
+def range_number(place: Column, starts: list[str]) -> Column:
+    """Position of the last of ``starts`` that is not above ``place``, by halving."""
+    held = F.split(F.lit(",".join(starts)), ",")
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(starts).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(held, at + step - 1) <= place, at + step).otherwise(at)) - 1
+
+
 def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES, file_bytes: int = FILE_BYTES,
                    crawl_time: str = CRAWL_TIME) -> DataFrame:
     """Write ``pages`` (page_id, url, html) under ``folder`` and return the
@@ -79,48 +98,50 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", F.sha1("html"))
 
-    same = pages.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("copies"))
+    # Sorts as id and digest do; the flipped sign bit puts negative ids first.
+    place = F.concat(F.lpad(F.hex(F.col("page_id").cast("long").bitwiseXOR(F.lit(-1 << 63))), 16, "0"), "digest")
+    pages = pages.withColumn("place", F.coalesce(place, F.lit("")))
+    sizes = keep(pages.select("page_id", "digest", "place", (F.octet_length("html") + 1).alias("bytes")), "sizes")
+
+    same = sizes.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("copies"))
     same = broadcast_if_small(keep(same.where("copies > 1").drop("copies"), "copied-payloads"))
     refers_to = F.when(F.col("page_id") != F.col("latest"), F.col("latest"))
     linked = pages.join(same, "digest", "left").withColumn("refers_to", refers_to)
 
-    size = F.octet_length("html") + 1
-    whole = pages.agg(F.min("page_id").alias("low"), F.max("page_id").alias("high"), F.sum(size).alias("bytes")).first()
-    low, high = whole["low"] or 0, whole["high"] or 0
-    width = (high - low) // (STRETCHES * math.ceil((whole["bytes"] or 1) / range_bytes)) + 1
-    stretch = F.coalesce(F.floor((F.col("page_id") - low) / width), F.lit(0))
-    before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = keep(pages.groupBy(stretch.alias("stretch")).agg(F.sum(size).alias("bytes")).select(
-        "stretch", F.floor(F.coalesce(F.sum("bytes").over(before), F.lit(0)) / range_bytes).alias("range")), "ranges")
+    starts = range_starts(sizes.select("place", "bytes"), range_bytes)
 
-    def write(part: pa.Table) -> pa.Table:
+    def write(batches):
         store, path = fs.FileSystem.from_uri(folder)
-        part = part.sort_by([("page_id", "ascending"), ("digest", "ascending")])
-        name, files, data, records = part["range"][0].as_py(), [], io.BytesIO(), 0
+        name, number, data, records = None, 0, io.BytesIO(), 0
 
-        def finish():
-            file = f"pages-{name:08d}-{len(files):05d}.warc.gz"
+        def finish() -> pa.RecordBatch:
+            file = f"pages-{name:08d}-{number:05d}.warc.gz"
             temporary = f"{path}/{file}.{uuid.uuid4().hex}.tmp"
             with store.open_output_stream(temporary, compression=None) as out:
                 out.write(data.getbuffer())
             store.move(temporary, f"{path}/{file}")
-            files.append((file, records, data.tell(), hashlib.sha256(data.getbuffer()).hexdigest()))
-
-        for batch in part.to_batches(max_chunksize=256):
-            for page in batch.to_pylist():
-                if data.tell() >= file_bytes:
-                    finish()
-                    data, records = io.BytesIO(), 0
-                data.write(record(page, crawl_time))
-                records += 1
-        finish()
-        return pa.table(dict(zip(("file", "records", "bytes", "sha256"), map(list, zip(*files)))))
+            return pa.RecordBatch.from_pydict({"file": [file], "records": [records], "bytes": [data.tell()],
+                                               "sha256": [hashlib.sha256(data.getbuffer()).hexdigest()]})
+
+        for batch in batches:
+            for part in text_slices(batch, "html"):
+                for page in part.to_pylist():
+                    if records and (page["range"] != name or data.tell() >= file_bytes):
+                        yield finish()
+                        number = number + 1 if page["range"] == name else 0
+                        data, records = io.BytesIO(), 0
+                    name = page["range"]
+                    data.write(record(page, crawl_time))
+                    records += 1
+        if records:
+            yield finish()
 
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
-    # Both tables joined here are small, so the payloads move once, to their range.
-    written = (linked.withColumn("stretch", stretch).join(broadcast_if_small(ranges), "stretch")
-               .drop("stretch", "latest").groupBy("range").applyInArrow(write, MANIFEST))
+    # The payloads move once, to their range.
+    ranged = linked.withColumn("range", range_number(F.col("place"), starts)).drop("latest")
+    written = (ranged.repartitionById(len(starts), "range").sortWithinPartitions("range", "place").drop("place")
+               .mapInArrow(write, MANIFEST))
     written.write.parquet(f"{folder}/manifest")
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 

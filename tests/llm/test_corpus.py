@@ -235,6 +235,15 @@ def test_archives_give_pages_back(spark, scratch):
     assert read_archives(spark, f"{scratch}/c").count() == 0
 
 
+def test_archives_split_clustered_ids(spark, scratch):
+    """One far id must not put all others into one range."""
+    ids = [-5, *range(100), 10 ** 12]
+    pages = spark.createDataFrame([(n, None, prose(n, 100)) for n in ids], "page_id bigint, url string, html string")
+    manifest = write_archives(pages, f"{scratch}/a", range_bytes=5_000).collect()
+    assert len(manifest) > 8 and max(row.records for row in manifest) < 20
+    assert sorted(row.page_id for row in read_archives(spark, f"{scratch}/a").collect()) == ids
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body>
 <header class="site-header"><h1>The Site</h1></header><nav><ul><li><a href="/">Home</a><li>About</ul></nav>
 <div class="cookie-notice">We use cookies</div><div class="x1">{promo}</div>
