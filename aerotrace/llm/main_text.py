@@ -4,7 +4,10 @@ Two kinds of evidence tell an article from what surrounds it:
 
 *   What a page says of its parts: elements such as ``nav`` or ``form``, and
     classes, ids and roles such as ``sidebar`` or ``cookie-notice``, are never
-    main text.  If a page marks an article or a main part, only that counts.
+    main text.  If a page marks an article or a main part, only that counts.  A name
+    such as ``with-sidebar`` may also stand on a wrapper, and a form may hold a whole
+    page.  So neither rules out a branch that holds the marked article or most of the
+    page's text; the branches within are judged instead.
 *   What a site's pages have in common: the pages of a host are merged into one
     style tree, whose nodes are the branches of a page by tag, class and place.  A
     branch is important if its presentation (the order of its parts) and above all
@@ -25,6 +28,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -53,8 +57,9 @@ SCOPES = set("ul ol dl table body article section div".split())
 # Elements that are branches of the style tree.
 BRANCHES = set("div section nav header footer aside form ul ol table article main".split())
 
+WHOLE_PAGE = {"html", "body"}
 NEVER_TEXT = set("head title script style template noscript iframe object svg canvas audio video map".split())
-NEVER_MAIN = set("nav footer aside form button select textarea dialog menu".split())
+NEVER_MAIN = set("nav footer aside button select textarea dialog menu".split())
 NOISE_WORDS = set(
     "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar "
@@ -74,14 +79,28 @@ def named_noise(attributes: dict[str, str | None]) -> set[str]:
     return {part.lower() for part in NAME_PARTS.findall(names)}
 
 
+class Element(NamedTuple):
+    """An element by its number's order, and what speaks against it as main text:
+    ``never`` and ``named`` anywhere, ``header`` and ``framed`` outside an article."""
+
+    around: int
+    tag: str
+    main: bool = False
+    never: bool = False
+    named: bool = False
+    header: bool = False
+    framed: bool = False
+
+
 class PageReader(HTMLParser):
-    """Splits a page into blocks of text: (text, branches it lies in, noise,
-    whether in a marked article, whether in a marked main part)."""
+    """Splits a page into blocks of text: (text, branches it lies in, number of its
+    element)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Of each open element: tag, branches so far, noise, in article, in main.
-        self.open = [("", (), False, False, False)]
+        # Of each open element: tag, branches so far, number.
+        self.open = [("", (), 0)]
+        self.elements = [Element(0, "")]
         self.silent = 0
         self.parts: list[str] = []
         self.blocks: list[tuple] = []
@@ -115,21 +134,22 @@ class PageReader(HTMLParser):
                 if self.open[depth][0] in SCOPES:
                     break
         attributes = dict(attrs)
-        _, branches, noise, article, main = self.open[-1]
+        _, branches, around = self.open[-1]
         if branches:
             self.orders[branches[-1]].append(tag)
         names = named_noise(attributes) if attributes else set()
-        main = main or tag == "main" or "main" in names and attributes.get("role") == "main"
-        noise = (noise or tag in NEVER_MAIN or not names.isdisjoint(NOISE_WORDS) or "hidden" in attributes
-                 or not (article or main) and (tag == "header" or not names.isdisjoint(FRAME_WORDS)))
-        article = article or tag == "article" and not noise
+        self.elements.append(Element(around, tag) if tag in WHOLE_PAGE else Element(
+            around, tag, main=tag == "main" or "main" in names and attributes.get("role") == "main",
+            never=tag in NEVER_MAIN or "hidden" in attributes,
+            named=tag == "form" or not names.isdisjoint(NOISE_WORDS),
+            header=tag == "header", framed=not names.isdisjoint(FRAME_WORDS)))
         if tag in BRANCHES and len(branches) < DEEPEST_BRANCH:
             style = f"{branches[-1] if branches else 0}/{tag}.{re.sub('[0-9]+', '', attributes.get('class') or '')}"
             node = xxhash.xxh64_intdigest(style) >> 1
             branches = (*branches, node)
             self.orders.setdefault(node, [])
         self.silent += tag in NEVER_TEXT
-        self.open.append((tag, branches, noise, article, main))
+        self.open.append((tag, branches, len(self.elements) - 1))
 
     def handle_endtag(self, tag):
         if tag in INLINE or tag in VOID:
@@ -145,6 +165,40 @@ class PageReader(HTMLParser):
             self.parts.append(data)
 
 
+def judge_elements(elements: list[Element], spared: set[int]) -> list[tuple[bool, bool, bool]]:
+    """Per element: noise, in a marked article, in a marked main part.  Names and
+    forms don't count against the elements in ``spared``."""
+    judged = [(False, False, False)]
+    for number, element in enumerate(elements[1:], 1):
+        noise, article, main = judged[element.around]
+        main = main or element.main
+        free = number in spared
+        noise = (noise or element.never or element.named and not free
+                 or not (article or main) and (element.header or element.framed and not free))
+        judged.append((noise, article or element.tag == "article" and not noise, main))
+    return judged
+
+
+def judge_blocks(elements: list[Element], blocks: list[tuple]) -> list[tuple[bool, bool, bool]]:
+    """What ``judge_elements`` says of each block's element."""
+    held = [0] * len(elements)
+    for text, _, number in blocks:
+        held[number] += len(text)
+    for number in range(len(elements) - 1, 0, -1):
+        held[elements[number].around] += held[number]
+    spared = {number for number, size in enumerate(held) if 2 * size > held[0]}
+    judged = judge_elements(elements, spared)
+    marked = [number for number, element in enumerate(elements) if element.main or element.tag == "article"]
+    article = max(marked, key=held.__getitem__, default=0)
+    # Teasers are articles too, but shorter than the text they stand beside.
+    if judged[article][0] and held[article] > sum(len(text) for text, _, number in blocks if not judged[number][0]):
+        while article:
+            spared.add(article)
+            article = elements[article].around
+        judged = judge_elements(elements, spared)
+    return [judged[number] for _, _, number in blocks]
+
+
 def read_page(html: str | None) -> tuple[list[dict], list[dict]]:
     """A page's blocks and its style nodes, in page order.
 
@@ -156,10 +210,10 @@ def read_page(html: str | None) -> tuple[list[dict], list[dict]]:
     if not CUT_TAG.match(reader.rawdata):
         reader.close()
     reader.end_block()
-    marked = 3 if any(block[3] and not block[2] for block in reader.blocks) else 4
-    marked = marked if any(block[marked] and not block[2] for block in reader.blocks) else None
-    blocks = [{"text": block[0], "nodes": block[1], "main": not block[2] and (marked is None or block[marked])}
-              for block in reader.blocks]
+    judged = judge_blocks(reader.elements, reader.blocks)
+    marked = next((mark for mark in (1, 2) if any(one[mark] and not one[0] for one in judged)), None)
+    blocks = [{"text": text, "nodes": nodes, "main": not one[0] and (marked is None or one[marked])}
+              for (text, nodes, _), one in zip(reader.blocks, judged)]
     total = sum(len(block["text"]) for block in blocks) or 1
     held = dict.fromkeys(reader.orders, 0)
     for block in blocks:

@@ -16,7 +16,7 @@ import corpus_pipeline
 from aerotrace.llm import near_duplicates
 from aerotrace.llm.components import connected_components
 from aerotrace.llm.language_model import BACKOFF, corpus_scores
-from aerotrace.llm.main_text import main_texts
+from aerotrace.llm.main_text import main_texts, read_page
 from aerotrace.llm.near_duplicates import connecting_links, near_duplicate_components, similarity_sketch
 from aerotrace.llm.packing import ByteTokenizer, cut_documents, fill_sequences, piece_lengths, read_tokenizer
 from aerotrace.llm.shards import write_shards
@@ -269,6 +269,27 @@ def test_main_text_of_made_up_pages(spark):
     assert (found[90], found[91], found[92], found[93], found[94]) == ("", "", "no markup <here", "cut", "")
 
 
+@pytest.mark.parametrize("before, after", [
+    ('<body class="single no-sidebar">', "</body>"),
+    ('<body><div class="content with-sidebar">', "</div></body>"),
+    ('<body><form action="./"><div class="has-header">', "</div></form></body>"),
+])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_wrappers_are_not_noise(before, after, tag):
+    parts = (f'<nav>Home</nav><{tag} class="post share-enabled"><p>{prose(1)}</p></{tag}>'
+             '<div class="sidebar">Popular</div><form>Sign up</form>')
+    blocks, _ = read_page(f"<html>{before}{parts}{after}</html>")
+    assert [block["text"] for block in blocks if block["main"]] == [prose(1)]
+
+
+def test_marked_article_beside_long_noise():
+    article, teaser = prose(1, 50), prose(2, 10)
+    inside = f'<div class="with-sidebar"><article>{article}</article></div><nav>{prose(3, 200)}</nav>'
+    beside = f'<div><p>{article}</p></div><div class="related"><article>{teaser}</article></div>'
+    for page in (inside, beside):
+        assert [block["text"] for block in read_page(page)[0] if block["main"]] == [article]
+
+
 def test_pipeline_stages_take_effect(spark, scratch):
     leak = prose(500, 40)
     secret = "token = " + "a1b2c3d4" * 4  # made up
