@@ -31,6 +31,7 @@ from aerotrace.staging import keep
 FOLDS = 5
 MOST_LABELLED = 200_000
 FEATURES = 256
+BLOCK_WORDS = 200
 RIDGE = 1e-3
 BINS = 1000
 GOOD = 0.3
@@ -59,9 +60,11 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         if count:
             own = words[begin:end]
             runs = sequence_hashes(own, 5)
+            # Distinct within each block, so that a text's length doesn't matter.
+            distinct = sum(len(np.unique(own[at: at + BLOCK_WORDS])) for at in range(0, count, BLOCK_WORDS))
             out[row, len(BYTE_GROUPS):] = (
                 np.log1p(count), np.log1p(sizes[row] / count),
-                len(np.unique(own[:200])) / min(count, 200), len(np.unique(own)) / count ** 0.8,
+                distinct / count, len(np.unique(own)) / count ** 0.8,
                 np.count_nonzero(own[1:] == own[:-1]) / count, len(np.unique(runs)) / len(runs) if len(runs) else 1)
     return out
 

@@ -4,11 +4,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aerotrace.llm.decontamination import leaked_items
-from aerotrace.llm.quality_model import isotonic, score_quality
+from aerotrace.llm.quality_model import BYTE_GROUPS, isotonic, score_quality, text_statistics
 from aerotrace.llm.quality_rules import judge_quality
 from aerotrace.llm.secret_scan import find_secrets, highest_entropy, scan_secrets
 from tests.llm.rows import no_docs, odd_docs, prose
@@ -140,6 +141,12 @@ def test_isotonic():
     assert isotonic(np.array([1, 3, 2, 2, 5.0]), np.ones(5)).tolist() == pytest.approx([1, 7 / 3, 7 / 3, 7 / 3, 5])
 
 
+def test_repetition_counts_wherever_it_starts():
+    clean = " ".join(f"word{number}" for number in range(200))
+    shares = text_statistics(pa.array([clean, clean + " again" * 800]))[:, len(BYTE_GROUPS) + 2]
+    assert shares.tolist() == pytest.approx([1, 204 / 1000])
+
+
 def test_quality_model_on_rows_it_never_saw(spark):
     good = [(number, prose(number)) for number in range(300)]
     bad = [(number, " ".join(word + "##" for word in prose(number).split())) for number in range(300, 600)]
