@@ -34,12 +34,15 @@ from aerotrace.staging import keep
 END_OF_DOCUMENT = 0
 CAPACITY = 1024
 LONG_TEXT = 1_000_000
+LONG_SPACE = 100_000
 
 # No token of a byte-level vocabulary spans a space between other characters,
 # so a very long text is tokenized in parts that end there.
 LONG_PART = re.compile(r".{%d}.*?\S(?= \S)" % LONG_TEXT, re.DOTALL)
 
 
+SPACE_RUN = re.compile(r"\s{%d}" % LONG_SPACE)
+
 # How a byte-level vocabulary splits text before merging bytes within a part.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -56,20 +59,28 @@ class ByteTokenizer:
 
     ``definition`` is a tokenizer file's JSON text: a byte-level BPE model whose
     ids follow the order of its merges.  Where a text spells out one of the file's added
-    tokens, that token's id stands for it.
+    tokens, that token's id stands for it, unless ``added_tokens`` is false.
+
+    The fast encoder cannot read a very long run of white space; texts with one go to the
+    slower library that the file is made for.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, added_tokens: bool = True):
         import tiktoken
+        from tokenizers import Tokenizer
 
         vocabulary = json.loads(definition)["model"]["vocab"]
         special = {token["content"]: token["id"] for token in json.loads(definition)["added_tokens"]}
         byte = byte_characters()
         ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
         encoding = tiktoken.Encoding("bytes", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=special)
-        self.merge = partial(encoding.encode, allowed_special="all")
+        self.merge = partial(encoding.encode, allowed_special="all") if added_tokens else encoding.encode_ordinary
+        self.slow = Tokenizer.from_str(definition)
+        self.slow.encode_special_tokens = not added_tokens
 
     def encode(self, text: str) -> bytes:
+        if len(text) >= LONG_SPACE and SPACE_RUN.search(text):
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(text) <= LONG_TEXT:
             return np.array(self.merge(text), "<u4").tobytes()
         parts, done = [], 0

@@ -186,7 +186,8 @@ def test_tokenizer_equals_the_reference_library():
     texts = ["", "<|endoftext|> a", "one  <|endoftext|><|endoftext|>\n two<|endoftext", "  it's\n\n fine ", prose(1), *(
         "".join(random_.choices(" \n\tab'sé1.\x1c🙂", k=50)) for _ in range(300))]
     long = prose(9, 400_000)
-    for text in (*texts, long[:1_200_000]):
+    spaces = "one" + " \n" * 1_000_000 + "two <|endoftext|>"
+    for text in (*texts, long[:1_200_000], spaces):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
