@@ -91,7 +91,8 @@ def describe_sets(docs: DataFrame, key: str, text: str, percent: int) -> DataFra
 
 
 def choose_level(ranks: list[int], others: list[int], prefix: int, highest: int) -> int:
-    """The level with the fewest documents to meet, each further level counting as one.
+    """The lowest level with the fewest documents to meet: a longer prefix costs a few
+    numbers, a document met costs sending and comparing whole sets.
 
     ``ranks`` (ascending) are the places of the set's shared shingles, and ``others`` how
     many other documents each leads to.  Level ``l`` looks at ``prefix + l - 1``
@@ -109,9 +110,9 @@ def choose_level(ranks: list[int], others: list[int], prefix: int, highest: int)
             most = -heappop(looked_for)
             heappush(left_out, most)
             met -= most
-        if least is None or met + level - 1 < least:
-            best, least = level, met + level - 1
-        if not met or level > least:
+        if least is None or met < least:
+            best, least = level, met
+        if not met:
             break
     return best
 

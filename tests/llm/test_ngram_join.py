@@ -80,7 +80,9 @@ def test_frequent_shingles_are_left_out():
     level = choose_level(ranks, [10_000] * len(ranks), prefix, highest)
     assert sum(rank < prefix + level - 1 for rank in ranks) <= level - 1
     assert choose_level([], [], prefix, highest) == 1
-    assert choose_level([0], [1], prefix, highest) == 1
+    assert choose_level([0], [1], prefix, highest) == 2  # one shared shingle is not enough, so it is left out
+    near_copy = list(range(listed_prefix(size, 85)))
+    assert choose_level(near_copy, [1] * len(near_copy), prefix, highest) == 1
 
 
 def test_odd_rows(spark):
