@@ -17,14 +17,14 @@ def clock_minutes(hhmm: Column | str) -> Column:
     return F.floor(number / 100) * 60 + number % 100
 
 
-def with_times(flights: DataFrame) -> DataFrame:
-    """Scheduled and actual departure and arrival in minutes since 1970, from
+def with_times(flights: DataFrame, *further: str) -> DataFrame:
+    """Route, ``further`` columns, and scheduled and actual departure and arrival in minutes since 1970, from
     ``crs_dep_time``, ``crs_arr_time``, ``dep_delay`` and ``arr_delay``.  An
     arrival at an earlier clock time than the departure is on the next day."""
     departs, arrives = clock_minutes("crs_dep_time"), clock_minutes("crs_arr_time")
     midnight = F.unix_date("fl_date").cast("long") * 1440
     return flights.select(
-        "fl_date", "origin", "dest",
+        "fl_date", "origin", "dest", *further,
         (midnight + departs).alias("departs"),
         (midnight + arrives + F.when(arrives < departs, 1440).otherwise(0)).alias("arrives"),
         "dep_delay", "arr_delay",

@@ -8,10 +8,10 @@ come from a breadth-first search over the (contracted) graph.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotrace.operators import geo, graph
+from aerotrace.operators import centrality, geo, graph, nearest, reachability
 from aerotrace.plans.reports import current_flight_rows
 from aerotrace.session import ensure_checkpoint_dir
 from aerotrace.sources import sinks
@@ -156,6 +156,29 @@ def airport_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.importance(_shared_edges(spark, tables_dir)).withColumnRenamed("id", "airport")
 
 
+def airport_betweenness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the network's shortest routes that runs through each airport."""
+    return centrality.betweenness(_shared_edges(spark, tables_dir)).withColumnRenamed("id", "airport")
+
+
+def mutually_reachable_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of airports with routes both ways, named after their smallest code."""
+    groups = reachability.strong_groups(_shared_edges(spark, tables_dir))
+    size = F.count("*").over(Window.partitionBy("group"))
+    return groups.select(F.col("id").alias("airport"), F.col("group").alias("group_code"), size.alias("group_size"))
+
+
+def critical_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports whose closure would split the route network."""
+    return reachability.critical_vertices(_shared_edges(spark, tables_dir)).withColumnRenamed("id", "airport")
+
+
+def nearest_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest others of each listed airport, as alternates when it closes."""
+    places = load_airports(spark, tables_dir).withColumnRenamed("airport_code", "code")
+    return nearest.nearest_places(places).withColumnsRenamed({"code": "airport_code", "near": "near_code"})
+
+
 def route_graph_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The airport route graph as network text (see ``graph.network_lines``)."""
     edges = _shared_edges(spark, tables_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotrace.functions.columns import lenient_double
-from aerotrace.operators import connections, flights as fl, history, risk
+from aerotrace.operators import connections, flights as fl, history, journeys, propagation, risk
 from aerotrace.sources.tables import load_ontime
 from aerotrace.staging import keep, new_folder
 
@@ -35,6 +35,19 @@ def broken_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
         "crs_arr_time": F.col("crs_arr_time")}))
 
 
+def earliest_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon each airport can be reached from each other one, for every day."""
+    return journeys.earliest_arrivals(fl.current_flights(load_ontime(spark, tables_dir), {
+        name: F.col(name) for name in ("crs_dep_time", "crs_arr_time")}))
+
+
+def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes of delay that each flight's aircraft handed on to its later flights."""
+    return propagation.delay_propagation(fl.current_flights(load_ontime(spark, tables_dir), {
+        "dep_delay": lenient_double("dep_delay"), "tail_num": F.col("tail_num"),
+        "crs_dep_time": F.col("crs_dep_time"), "crs_arr_time": F.col("crs_arr_time")}))
+
+
 def airport_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes, cities and states of each airport over time."""
     return history.airport_history(fl.current_flights(load_ontime(spark, tables_dir), {

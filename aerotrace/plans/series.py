@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.operators import pivot, timeseries as ts
+from aerotrace.operators import changepoints, forecast, pivot, timeseries as ts
 from aerotrace.plans.reports import current_flight_rows
 from aerotrace.session import ensure_checkpoint_dir
 
@@ -108,6 +108,18 @@ def airport_decomposition_first_year(spark: SparkSession, tables_dir: str) -> Da
     return ts.decompose(grid, ["airport"], period=30)
 
 
+def traffic_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates on which an airport's level of daily traffic changed for good."""
+    series, bounds = _series_and_bounds(spark, tables_dir)
+    return changepoints.changepoints(ts.fill_gaps(ts.airport_grid(series, bounds)))
+
+
+def traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each airport's next 30 days, and a forecast of its last 30 to compare with."""
+    series, bounds = _series_and_bounds(spark, tables_dir)
+    return forecast.forecast_traffic(ts.fill_gaps(ts.airport_grid(series, bounds)))
+
+
 def network_log_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     series, bounds = _series_and_bounds(spark, tables_dir)
     totals = ts.network_totals(series, bounds)
