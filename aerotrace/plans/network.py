@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotrace.operators import centrality, geo, graph, nearest, reachability
+from aerotrace.operators import centrality, communities, geo, graph, nearest, reachability
 from aerotrace.plans.reports import current_flight_rows
 from aerotrace.session import ensure_checkpoint_dir
 from aerotrace.sources import sinks
@@ -168,6 +168,11 @@ def mutually_reachable_airports(spark: SparkSession, tables_dir: str) -> DataFra
     return groups.select(F.col("id").alias("airport"), F.col("group").alias("group_code"), size.alias("group_size"))
 
 
+def route_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of airports that mostly fly among themselves."""
+    return communities.communities(_shared_edges(spark, tables_dir)).withColumnRenamed("id", "airport")
+
+
 def critical_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airports whose closure would split the route network."""
     return reachability.critical_vertices(_shared_edges(spark, tables_dir)).withColumnRenamed("id", "airport")

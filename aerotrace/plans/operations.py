@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotrace.functions.columns import lenient_double
-from aerotrace.operators import connections, flights as fl, history, journeys, propagation, risk
+from aerotrace.operators import connections, flights as fl, history, journeys, propagation, revisions, risk
 from aerotrace.sources.tables import load_ontime
 from aerotrace.staging import keep, new_folder
 
@@ -48,6 +48,11 @@ def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
         "crs_dep_time": F.col("crs_dep_time"), "crs_arr_time": F.col("crs_arr_time")}))
 
 
+def monthly_delay_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each month's figures were after each month of files."""
+    return revisions.monthly_revisions(fl.good_lines(load_ontime(spark, tables_dir)))
+
+
 def airport_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes, cities and states of each airport over time."""
     return history.airport_history(fl.current_flights(load_ontime(spark, tables_dir), {

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from aerotrace.operators import changepoints, forecast, pivot, timeseries as ts
 from aerotrace.plans.reports import current_flight_rows
 from aerotrace.session import ensure_checkpoint_dir
+from aerotrace.sources import sinks
+from aerotrace.staging import keep
 
 
 def _series_and_bounds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -120,17 +122,20 @@ def traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_traffic(ts.fill_gaps(ts.airport_grid(series, bounds)))
 
 
-def network_log_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    series, bounds = _series_and_bounds(spark, tables_dir)
-    totals = ts.network_totals(series, bounds)
-    rolling = ts.network_rolling_total(ts.rolling_mean(ts.airport_grid(series, bounds)))
-    return totals.join(rolling, "fl_date", "left").select(
+def _log_traffic(totals: DataFrame, weekly: DataFrame) -> DataFrame:
+    return totals.join(weekly, "fl_date", "left").select(
         "fl_date",
         ts.log10_positive("movements").alias("log_movements"),
         ts.log10_positive("rolling_total").alias("log_rolling"),
     )
 
 
+def network_log_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    series, bounds = _series_and_bounds(spark, tables_dir)
+    rolling = ts.rolling_mean(ts.airport_grid(series, bounds))
+    return _log_traffic(ts.network_totals(series, bounds), ts.network_rolling_total(rolling))
+
+
 def airport_day_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide airport x date cross-tab of movements, one ``dYYYYMMDD`` column
     per date observed in the series.
@@ -148,3 +153,48 @@ def airport_day_matrix_unpivot(spark: SparkSession, tables_dir: str) -> DataFram
     return pivot.unpivot_dates(wide, ["airport"], "movements").select(
         "airport", "fl_date", F.col("movements").cast("bigint").alias("movements")
     )
+
+
+def run_traffic_study(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Compute every daily-traffic result from one read of the flights and write each as
+    CSV to its folder in ``out_dir``, replacing earlier ones.  Returns (output, rows)."""
+    series, bounds = _series_and_bounds(spark, tables_dir)
+    series, bounds = keep(series, "airport-days"), keep(bounds, "calendar")
+    grid = ts.airport_grid(series, bounds)
+    rolling, totals = keep(ts.rolling_mean(grid), "rolling"), keep(ts.network_totals(series, bounds), "totals")
+    weekly = keep(ts.network_rolling_total(rolling), "weekly")
+    outputs = {
+        "airport_traffic_by_day": series,
+        "airport_rolling_mean": rolling.drop("t"),
+        "network_daily_total": totals.select("fl_date", "movements"),
+        "network_rolling_total": weekly,
+        "network_log_traffic": _log_traffic(totals, weekly),
+        "network_traffic_bands": ts.sigma_bands(totals, "movements"),
+        "airport_traffic_bands": ts.sigma_bands_by(series, ["airport"], "movements"),
+        "network_low_days": ts.below_threshold(
+            totals, "movements", ts.low_threshold(totals, "movements")).select("fl_date", "movements", "threshold"),
+        "network_low_weeks": ts.below_threshold(weekly, "rolling_total", ts.low_threshold(weekly, "rolling_total")),
+        "airport_low_days": ts.below_own_threshold(series, "airport", "movements").select(
+            "airport", "fl_date", "movements", "threshold"),
+        "airport_low_weeks": ts.below_own_threshold(rolling, "airport", "rolling_mean").select(
+            "airport", "fl_date", "rolling_mean", "threshold"),
+        "airport_below_network_threshold": ts.below_threshold(
+            series, "movements", ts.low_threshold(totals, "movements")).select("airport", "fl_date", "movements", "threshold"),
+        "network_decomposition": ts.decompose(ts.network_grid(totals), ["airport"]).drop("airport"),
+        "airport_decomposition": ts.decompose(ts.fill_gaps(grid), ["airport"]),
+        "airport_decomposition_first_year": ts.decompose(
+            ts.fill_gaps(ts.airport_grid(series, bounds, first_days=365)), ["airport"]),
+    }
+    rows = []
+    for name, output in outputs.items():
+        output = keep(output, name)
+        sinks.sink_csv(output, f"{out_dir}/{name}")
+        rows.append((name, output.count()))
+    return spark.createDataFrame(rows, "output string, rows bigint")
+
+
+def traffic_study_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run ``run_traffic_study``, by default into the folder ``traffic_study`` on shared
+    storage."""
+    return run_traffic_study(
+        spark, tables_dir, out_dir or f"{ensure_checkpoint_dir(spark).rstrip('/')}/traffic_study")

@@ -6,6 +6,7 @@ from collections import defaultdict, deque
 import pytest
 
 from aerotrace.operators.centrality import betweenness
+from aerotrace.operators.communities import communities
 from aerotrace.operators.reachability import critical_vertices, strong_groups
 
 EDGES = "src string, dst string, weight bigint"
@@ -80,3 +81,35 @@ def test_graphs_without_edges_or_paths(spark):
     one = spark.createDataFrame([("a", "a", 1)], EDGES)
     assert [tuple(row) for row in betweenness(one).collect()] == [("a", 0.0)]
     assert [tuple(row) for row in strong_groups(one).collect()] == [("a", "a")]
+
+
+def modularity(weights, groups):
+    """By its definition; ``weights`` has each pair of vertices once."""
+    total, inside, held = sum(weights.values()), defaultdict(int), defaultdict(int)
+    for (a, b), weight in weights.items():
+        inside[groups[a]] += weight * (groups[a] == groups[b])
+        held[groups[a]] += weight
+        held[groups[b]] += weight
+    return sum(inside[group] / total - (held[group] / (2 * total)) ** 2 for group in held)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_no_single_change_improves_the_communities(spark, seed):
+    random_ = random.Random(seed)
+    names = [f"v{number:02}" for number in range(24)]
+    edges = [(a, b, random_.randint(1, 9) * (8 if i // 6 == j // 6 else 1)) for i, a in enumerate(names)
+             for j, b in enumerate(names) if random_.random() < 0.25]
+    table = spark.createDataFrame([*edges, ("lone", "lone", 5)], EDGES)
+    groups = {row["id"]: row["community"] for row in communities(table).collect()}
+    assert groups.pop("lone") == "lone" and set(groups) == {name for a, b, _ in edges for name in (a, b)}
+    assert all(group == min(name for name in groups if groups[name] == group) for group in groups.values())
+    weights = defaultdict(int)
+    for a, b, weight in edges:
+        if a != b:
+            weights[min(a, b), max(a, b)] += weight
+    reached, labels = modularity(weights, groups), set(groups.values())
+    moved = [groups | {name: label} for name in groups for label in [*labels, "new"]]
+    joined = [{name: a if group == b else group for name, group in groups.items()} for a in labels for b in labels]
+    assert max(modularity(weights, other) for other in moved + joined) <= reached + 1e-6
+    assert reached >= modularity(weights, {name: int(name[1:]) // 6 for name in groups}) - 0.02
+    assert groups == {row["id"]: row["community"] for row in communities(table).where("id <> 'lone'").collect()}
