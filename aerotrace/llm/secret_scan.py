@@ -115,6 +115,17 @@ def random_spans(text: str, start: int, end: int, allowed: tuple[re.Pattern, ...
     return [(start + a, start + b) for a, b in stretches]
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What the spans cover, as spans that don't overlap, in order."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
 def find_secrets(text: str | None, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret by start, then kind; positions count
     characters and ``end`` is exclusive."""
@@ -127,13 +138,17 @@ def find_secrets(text: str | None, allowed: tuple[re.Pattern, ...] = ALLOWED) ->
     if "AKIA" in text:
         found += [(1, m.start(), m.end()) for m in ACCESS.finditer(text)]
     found += [(2, m.start(), m.end()) for m in HEX.finditer(text)]
-    known = sorted((start, end) for _, start, end in found)
+    known, at = merged([(start, end) for _, start, end in found]), 0
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
-        for a, b in [*((a, b) for a, b in known if a < end and start < b), (end, end)]:
+        # Both lists are in order, so each known span is passed once.
+        while start < end:
+            while at < len(known) and known[at][1] <= start:
+                at += 1
+            a, b = known[at] if at < len(known) and known[at][0] < end else (end, end)
             if a - start >= WINDOW:
                 found += [(3, *span) for span in random_spans(text, start, a, allowed)]
-            start = max(start, b)
+            start = b
     return [(KINDS[kind], start, end) for kind, start, end in sorted(found, key=lambda span: (span[1], span[0]))]
 
 

@@ -298,13 +298,14 @@ def test_pipeline_stages_take_effect(spark, scratch):
                                                24: prose(60) + " " + leak, 25: prose(61) + " " + secret}
     docs = spark.createDataFrame([(key, text, "en", None, text and len(text)) for key, text in texts.items()],
                                  odd_docs(spark).schema)
-    docs.write.parquet(f"{scratch}/documents.parquet")
+    docs.unionByName(docs.where("doc_id in (5, 22)")).write.parquet(f"{scratch}/documents.parquet")  # delivered twice
     spark.createDataFrame([(1, leak)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
-    left = docs
+    left = spark.read.parquet(f"{scratch}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         left = stage(spark, left, scratch)
         assert left.dtypes == docs.dtypes
     kept = {row.doc_id: row for row in left.collect()}
+    assert left.count() == len(kept)
     assert set(kept) == {*range(12), 25}
     assert kept[25].text == prose(61) + " [secret]" and kept[25].n_chars == len(kept[25].text)
     packed = corpus_pipeline.run(spark, scratch)

@@ -1,6 +1,8 @@
 """Quality rules, the quality model, secrets and benchmark leaks."""
 
+import hashlib
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -83,6 +85,13 @@ def test_entropy_finds_keys_without_capitals():
         assert find_secrets(text) == [], text
 
 
+def test_a_long_list_of_checksums_is_scanned_once():
+    sums = [hashlib.sha1(str(number).encode()).hexdigest() for number in range(100_000)]
+    started = time.monotonic()
+    assert len(find_secrets("\n".join(sums))) == len(sums)
+    assert time.monotonic() - started < 60
+
+
 def test_entropy_judges_what_named_secrets_leave():
     for between in "=/":
         text = f"{KEY[:20].lower()} {KEY}{between}{RANDOM} end"
