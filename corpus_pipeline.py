@@ -9,14 +9,15 @@ with their original columns:
 4.  secrets are replaced by a mask;
 5.  the texts are tokenized and packed into sequences.
 
-Defined results: a document without words breaks the quality rules.  A stage may
+Defined results: a document without words breaks the quality rules.  Of rows that share a
+doc_id, the second stage keeps the one whose text comes first.  A stage may
 get an empty table and then returns one.  Further columns of the documents pass
 through the first four stages unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerotrace.llm.decontamination import leaked_items
@@ -24,7 +25,7 @@ from aerotrace.llm.near_duplicates import near_duplicate_components
 from aerotrace.llm.packing import cut_documents, fill_sequences, read_tokenizer
 from aerotrace.llm.quality_rules import judge_quality
 from aerotrace.llm.secret_scan import scan_secrets
-from aerotrace.llm.storage import read_table, without_keys
+from aerotrace.llm.storage import broadcast_if_small, read_table, without_keys
 from aerotrace.staging import keep
 
 MASK = "[secret]"
@@ -38,8 +39,14 @@ def keep_prose(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    groups = near_duplicate_components(docs, percent=ALIKE)
-    return without_keys(docs, groups.where("doc_id <> component_id"), "doc_id")
+    groups = keep(near_duplicate_components(docs, percent=ALIKE), "groups")
+    left = without_keys(docs, groups.where("doc_id <> component_id"), "doc_id")
+    # Few rows share their key; only these are sorted out by text.
+    again = keep(groups.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 and doc_id is not null"), "repeated")
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    one_each = left.join(broadcast_if_small(again.select("doc_id")), "doc_id", "left_semi").select(
+        F.struct(*left.columns).alias("doc"), first.alias("place")).where("place = 1").select("doc.*")
+    return without_keys(left, again, "doc_id").unionByName(one_each)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
