@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +67,6 @@ class ByteTokenizer:
 
     def __init__(self, definition: str, added_tokens: bool = True):
         import tiktoken
-        from tokenizers import Tokenizer
 
         vocabulary = json.loads(definition)["model"]["vocab"]
         special = {token["content"]: token["id"] for token in json.loads(definition)["added_tokens"]}
@@ -75,8 +74,16 @@ class ByteTokenizer:
         ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
         encoding = tiktoken.Encoding("bytes", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=special)
         self.merge = partial(encoding.encode, allowed_special="all") if added_tokens else encoding.encode_ordinary
-        self.slow = Tokenizer.from_str(definition)
-        self.slow.encode_special_tokens = not added_tokens
+        self.definition, self.added_tokens = definition, added_tokens
+
+    @cached_property
+    def slow(self):
+        """The other library's tokenizer, which takes memory that few texts call for."""
+        from tokenizers import Tokenizer
+
+        slow = Tokenizer.from_str(self.definition)
+        slow.encode_special_tokens = not self.added_tokens
+        return slow
 
     def encode(self, text: str) -> bytes:
         if len(text) >= LONG_SPACE and SPACE_RUN.search(text):
