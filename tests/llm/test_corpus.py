@@ -135,7 +135,7 @@ def test_language_scores_by_definition(spark):
     grams = lambda words: Counter(
         tuple(words[end - size: end]) for size in (1, 2, 3) for end in range(size, len(words) + 1))
     corpus = sum(map(grams, own.values()), Counter())
-    found = {row.doc_id: row for row in corpus_scores(docs, block_bytes=3000).collect()}
+    found = {row.doc_id: row for row in corpus_scores(docs).collect()}
     for key, words in own.items():
         others = corpus - grams(words)
         other_words = sum(map(len, own.values())) - len(words)
