@@ -166,6 +166,12 @@ def test_shards_hold_every_row_once(spark, scratch):
     first = write_shards(docs, f"{scratch}/c", 7, bucket_bytes=50_000).toPandas()
     assert set(zip(again.doc_id, again.shard, again.slot)) == set(zip(first.doc_id, first.shard, first.slot))
     assert write_shards(no_docs(spark), f"{scratch}/d", 7).count() == 0
+    # Rows that differ in another column only, and names that the job uses itself.
+    same = spark.range(200).select(F.lit(1).alias("doc_id"), F.lit("one").alias("text"), F.col("id").alias("bucket"),
+                                   F.lit(0).alias("key"), F.lit(0).alias("first"))
+    places = [{(row.bucket, row.shard, row.slot) for row in write_shards(rows, f"{scratch}/{name}", 3).collect()}
+              for name, rows in (("e", same), ("f", same.repartition(7)))]
+    assert places[0] == places[1] and len(places[0]) == 200
 
 
 def test_piece_lengths_fill_sequences():
