@@ -5,11 +5,16 @@ words before it occur; an n-gram never seen is replaced by the next shorter one
 ``BACKOFF`` of its score.  Counts cover the whole corpus except the document being
 scored, since any text would find its own n-grams.
 
-Each document lists its distinct n-grams once, by hash and with their number.  Their
-sums over the corpus form the table of counts, without the n-grams that only one
-document holds: to that document they are unseen.  The table is joined back to the
-documents' n-grams.  The few n-grams that make up much of the corpus are joined by
-broadcast, so no key of the shuffled join is frequent.
+Documents are dealt into blocks that fit in memory, and n-grams into ranges of
+their hash.  Each block sends its distinct n-grams with their counts to the
+ranges, a range adds them up and answers each block with the totals, and the block
+joins these to its documents' n-grams and sums the scores.  An n-gram travels once
+per block however frequent it is, so frequent words burden no single task.  A block
+sends nothing to ranges of which it holds no n-gram, so there are never more rows
+than n-grams.
+
+Single words and pairs are counted first.  A longer n-gram can only occur in another
+document if both of its parts do, so only such n-grams are sent; the others are unseen.
 
 Defined results: a text without words has ``n_words`` 0 and a null score.
 Repeated documents support each other.  A word that no other document holds scores
@@ -19,110 +24,155 @@ as if seen once, at one more backoff.  An empty table gives no rows.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotrace.llm.storage import read_table
-from aerotrace.llm.words import sequence_hashes, text_slices, word_hashes
+from aerotrace.llm.words import sequence_hashes, word_hashes
 from aerotrace.staging import keep
 
 ORDER = 3
 BACKOFF = 0.4
-# An n-gram with a larger share of all counts than 1 in this many is frequent.
-MOST_FREQUENT = 100_000
-
-
-def document_words(texts: pa.Array) -> list[np.ndarray]:
-    owner, words = word_hashes(texts)
-    return np.split(words, np.searchsorted(owner, np.arange(1, len(texts)))) if len(texts) else []
-
-
-def gram_hashes(words: np.ndarray, order: int) -> list[np.ndarray]:
-    """The n-grams of each size up to ``order``, by first word."""
-    return [sequence_hashes(words, size) for size in range(1, order + 1)]
-
-
-def list_grams(rows: DataFrame, text: str, order: int) -> DataFrame:
-    """``row``, ``gram`` and how often the row ``held`` it."""
-    def count(batches):
-        for batch in batches:
-            for part in text_slices(batch, text, most_bytes=1 << 20):
-                found = [np.unique(np.concatenate(gram_hashes(words, order)), return_counts=True)
-                         for words in document_words(part[text])]
-                sizes = [len(grams) for grams, _ in found]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(part["row"].to_numpy(), sizes)),
-                    pa.array(np.concatenate([grams for grams, _ in found]).view(np.int64)),
-                    pa.array(np.concatenate([held for _, held in found]).astype(np.int64)),
-                ], ["row", "gram", "held"])
-
-    return rows.select("row", text).mapInArrow(count, "row long, gram long, held long")
-
-
-def seen_grams(grams: DataFrame) -> DataFrame:
-    """Per ``row`` its n-grams that other rows hold too, with their corpus counts."""
-    totals = keep(grams.groupBy("gram").agg(F.sum("held").alias("total"), F.count("*").alias("rows"))
-                  .where("rows > 1").drop("rows"), "ngram-counts")
-    least = (totals.agg(F.sum("total")).first()[0] or 0) / MOST_FREQUENT
-    frequent = F.broadcast(totals.where(F.col("total") > least))
-    rare = totals.where(F.col("total") <= least)
-    grams = grams.select("row", "gram")
-    counted = grams.join(frequent, "gram").unionByName(
-        grams.join(frequent, "gram", "left_anti").join(rare, "gram"))
-    return counted.groupBy("row").agg(F.collect_set(F.struct("gram", "total")).alias("seen"))
-
-
-def word_scores(words: np.ndarray, seen: np.ndarray, totals: np.ndarray, order: int) -> tuple[float, int]:
-    """Sum of a document's log scores, and how many words were scored by their own
-    count; these still lack the division by the corpus's number of words."""
-    sizes = gram_hashes(words, order)
-    grams, which, own = np.unique(np.concatenate(sizes), return_inverse=True, return_counts=True)
-    others = np.zeros(len(grams), np.int64)
-    # A row of equal hash may have listed n-grams that this text lacks.
-    held = np.isin(seen, grams)
-    place = np.searchsorted(grams, seen[held])
-    others[place] = totals[held] - own[place]
-    counts = np.split(others[which], np.cumsum([len(size) for size in sizes])[:-1])
-    score = np.where(counts[0] > 0, np.log(np.maximum(counts[0], 1)), math.log(BACKOFF))
-    single = np.ones(len(words), bool)
-    for size in range(2, order + 1):
-        # The shorter n-gram's score stands at one more backoff where this one is unseen.
-        score[size - 1:] += math.log(BACKOFF)
-        begins = np.flatnonzero(counts[size - 1])
-        score[begins + size - 1] = np.log(counts[size - 1][begins]) - np.log(counts[size - 2][begins])
-        single[begins + size - 1] = False
-    return float(score.sum()), int(single.sum())
-
-
-def corpus_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
+BLOCK_BYTES = 6 << 20
+# Sizes counted at once; longer n-grams wait for the counts of their parts.
+FIRST_SIZES = (1, 2)
+
+COUNTS = "block long, size int, range long, grams binary, counts binary"
+TOTALS = "block long, size int, range long, totals binary"
+
+
+def pack(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack(packed: pa.BinaryScalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return planes.T.copy().view(kind).ravel()
+
+
+class Grams:
+    """The n-grams of one size in a block: where each ends, which one it is, and
+    how often its own document holds it.  With ``parts``, the counts in other documents
+    of the n-grams one word shorter, only those of which both parts occur there."""
+
+    def __init__(self, owner: np.ndarray, words: np.ndarray, size: int, parts: np.ndarray | None = None):
+        self.size, self.words = size, len(words)
+        within = owner[size - 1:] == owner[: max(0, len(owner) - size + 1)]
+        if parts is not None:
+            within &= (parts[size - 1:] > 0) & (parts[size - 2: -1] > 0)
+        self.ends = np.flatnonzero(within) + size - 1
+        self.keys, self.which, self.counts = np.unique(
+            sequence_hashes(words, size)[within], return_inverse=True, return_counts=True)
+        self.own = np.empty(len(self.ends), np.int64)
+        of = owner[self.ends]
+        for begin, end in zip(*(np.searchsorted(of, np.unique(of), side=side) for side in ("left", "right"))):
+            _, same, times = np.unique(self.which[begin:end], return_inverse=True, return_counts=True)
+            self.own[begin:end] = times[same]
+
+    def elsewhere(self, totals: pa.Table) -> np.ndarray:
+        """For each word of the block, how often other documents hold the n-gram that ends there."""
+        answers = totals.filter(pc.equal(totals["size"], self.size)).sort_by("range")["totals"]
+        corpus = np.concatenate([np.zeros(0, np.int64), *(unpack(one, np.uint64).astype(np.int64) for one in answers)])
+        others = np.zeros(self.words, np.int64)
+        others[self.ends] = corpus[self.which] - self.own
+        return others
+
+
+def count_ranges(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Range of each key: equal stretches of the hash space, in ascending order."""
+    return ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+
+
+def packed_counts(block: int, grams: list[Grams], ranges: int) -> pa.Table:
+    """A row for each size and range that the block has n-grams of."""
+    rows = []
+    for one in grams:
+        held, begins = np.unique(count_ranges(one.keys, ranges), return_index=True)
+        for number, begin, end in zip(held.tolist(), begins, [*begins[1:], len(one.keys)]):
+            rows.append((block, one.size, number, pack(np.diff(one.keys[begin:end], prepend=np.uint64(0))),
+                         pack(one.counts[begin:end].astype(np.uint32))))
+    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
+    columns = list(zip(*rows)) or [[]] * 5
+    return pa.table([pa.array(column, kind) for column, kind in zip(columns, kinds)],
+                    ["block", "size", "range", "grams", "counts"])
+
+
+def first_counts(block: pa.Table, text: str, order: int, ranges: int) -> pa.Table:
+    owner, words = word_hashes(block[text])
+    grams = [Grams(owner, words, size) for size in FIRST_SIZES if size <= order]
+    return packed_counts(block["block"][0].as_py(), grams, ranges)
+
+
+def longer_counts(block: pa.Table, totals: pa.Table, text: str, size: int, ranges: int) -> pa.Table:
+    """Counts of the n-grams of ``size`` whose parts occur in other documents."""
+    owner, words = word_hashes(block[text])
+    parts = None
+    for shorter in range(FIRST_SIZES[-1], size):
+        parts = Grams(owner, words, shorter, parts).elsewhere(totals)
+    return packed_counts(block["block"][0].as_py(), [Grams(owner, words, size, parts)], ranges)
+
+
+def range_totals(part: pa.Table) -> pa.Table:
+    """Answer every block of a range with the corpus counts of its n-grams."""
+    grams = [np.cumsum(unpack(one, np.uint64), dtype=np.uint64) for one in part["grams"]]
+    counts = np.concatenate([unpack(one, np.uint32) for one in part["counts"]])
+    keys, which = np.unique(np.concatenate(grams), return_inverse=True)
+    totals = np.bincount(which, counts, len(keys))[which].astype(np.uint64)
+    ends = np.cumsum([len(one) for one in grams])
+    return part.select(["block", "size", "range"]).append_column("totals", pa.array(
+        [pack(one) for one in np.split(totals, ends[:-1])], pa.binary()))
+
+
+def block_scores(block: pa.Table, totals: pa.Table, key: str, text: str, order: int) -> pa.Table:
+    """Sum of log scores per document.  ``n_single`` words were scored by their own
+    count, and still lack the division by the corpus's number of words."""
+    owner, words = word_hashes(block[text])
+    score, single = np.zeros(len(words)), np.ones(len(words), bool)
+    context = None
+    for size in range(1, order + 1):
+        grams = Grams(owner, words, size, None if size in FIRST_SIZES else context)
+        others = grams.elsewhere(totals)
+        if size == 1:
+            score = np.where(others > 0, np.log(np.maximum(others, 1)), math.log(BACKOFF))
+        else:
+            # The shorter n-gram's score stands at one more backoff where this one is unseen.
+            seen = np.flatnonzero(others)
+            score[size - 1:][owner[size - 1:] == owner[: max(0, len(owner) - size + 1)]] += math.log(BACKOFF)
+            score[seen] = np.log(others[seen]) - np.log(context[seen - 1])
+            single[seen] = False
+        context = others
+    rows = len(block)
+    return pa.table({
+        key: block[key], "n_words": np.bincount(owner, minlength=rows),
+        "log_sum": np.bincount(owner, score, rows).astype(float),
+        "n_single": np.bincount(owner, single, rows).astype(np.int64)})
+
+
+def corpus_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", order: int = ORDER,
+                  block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``key``, ``n_words`` and ``score``, the mean natural log score of a word."""
-    # Rows that share a hash only share the list of seen n-grams to look up.
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
-    seen = seen_grams(list_grams(rows, "text", order))
-
-    def score(batches):
-        for batch in batches:
-            for part in text_slices(batch):
-                documents, sums = document_words(part["text"]), []
-                for words, known in zip(documents, part["seen"]):
-                    grams, totals = known.values.flatten() if known.is_valid else ([], [])
-                    known = np.asarray(grams, np.int64).view(np.uint64)
-                    sums.append(word_scores(words, known, np.asarray(totals, np.int64), order))
-                yield pa.RecordBatch.from_arrays([
-                    part["key"], pa.array([len(words) for words in documents], pa.int64()),
-                    pa.array([total for total, _ in sums], pa.float64()),
-                    pa.array([single for _, single in sums], pa.int64()),
-                ], ["key", "n_words", "log_sum", "n_single"])
-
-    kind = docs.schema[key].dataType.simpleString()
-    sums = keep(rows.join(seen, "row", "left").select("key", "text", "seen").mapInArrow(
-        score, f"key {kind}, n_words long, log_sum double, n_single long"), "scores")
+    held = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    blocks = max(1, math.ceil(held / block_bytes))
+    dealt = docs.select(key, text, F.pmod(F.xxhash64(key, F.lit("block")), F.lit(blocks)).alias("block"))
+    by_block = dealt.groupBy("block")
+    counts = by_block.applyInArrow(lambda block: first_counts(block, text, order, blocks), COUNTS)
+    totals = counts.groupBy("size", "range").applyInArrow(range_totals, TOTALS)
+    for size in range(FIRST_SIZES[-1] + 1, order + 1):
+        count = partial(longer_counts, text=text, size=size, ranges=blocks)
+        counts = by_block.cogroup(totals.groupBy("block")).applyInArrow(count, COUNTS)
+        totals = totals.unionByName(counts.groupBy("size", "range").applyInArrow(range_totals, TOTALS))
+    schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, n_words long, log_sum double, n_single long"
+    sums = keep(by_block.cogroup(totals.groupBy("block")).applyInArrow(
+        lambda block, answers: block_scores(block, answers, key, text, order), schema), "scores")
     words = sums.agg(F.sum("n_words")).first()[0] or 0
     others = F.greatest(F.lit(words) - F.col("n_words"), F.lit(1))
-    return sums.select(F.col("key").alias(key), "n_words", F.when(F.col("n_words") > 0, (
+    return sums.select(key, "n_words", F.when(F.col("n_words") > 0, (
         F.col("log_sum") - F.col("n_single") * F.log(others)) / F.col("n_words")).alias("score"))
 
 
