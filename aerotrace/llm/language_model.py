@@ -29,6 +29,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +49,11 @@ TOTALS = "block long, size int, range long, totals binary"
 
 def pack(values: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
 
 
 def unpack(packed: pa.BinaryScalar, kind: type) -> np.ndarray:
-    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return planes.T.copy().view(kind).ravel()
 
 
