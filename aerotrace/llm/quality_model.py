@@ -11,8 +11,10 @@ The labelled rows that are used are bounded by ``MOST_LABELLED``, taken by hash
 their key.  Every document is read once and scored, labelled or not.
 
 Defined results: a null or empty text has all statistics 0 and a score as any
-other.  Repeated rows get equal scores.  With no usable label, or a single kind of
-label, every score is the share of good labels, or 0.5 without any.
+other.  Repeated rows get equal scores.  A document with contradictory labels is not
+learned from.  If the rows to fit on, or to calibrate on, lack one kind of label, all
+labelled rows serve both ends.  With a single kind of label, every score is the share of
+good labels, or 0.5 without any.
 """
 
 from __future__ import annotations
@@ -118,11 +120,12 @@ def as_matrix(column: pa.Array) -> np.ndarray:
 
 def fit_model(rows: DataFrame) -> Model | None:
     """Fit on ``rows`` (``statistics``, ``good`` 0.0/1.0, ``calibrate`` boolean);
-    None if the rows to fit on, or to calibrate on, lack one kind of label."""
+    None if they lack one kind of label."""
     kinds = {(row["calibrate"], row["good"]) for row in rows.select("calibrate", "good").distinct().collect()}
-    if len(kinds) < 4:
+    if len({good for _, good in kinds}) < 2:
         return None
-    fitting = rows.where("not calibrate")
+    both = len(kinds) == 4
+    fitting, calibrating = (rows.where("not calibrate"), rows.where("calibrate")) if both else (rows, rows)
 
     def sums(function):
         """Partition-wise sums of ``function(statistics, good)``, added up."""
@@ -152,7 +155,7 @@ def fit_model(rows: DataFrame) -> Model | None:
             raw = np.clip(model.score(as_matrix(batch["statistics"])), -0.5, 1.5)
             yield pa.RecordBatch.from_pydict({"bin": ((raw + 0.5) * BINS / 2).astype(np.int64), "good": batch["good"]})
 
-    held = (rows.where("calibrate").mapInArrow(histogram, "bin long, good double").groupBy("bin")
+    held = (calibrating.mapInArrow(histogram, "bin long, good double").groupBy("bin")
             .agg(F.count("*").alias("rows"), F.avg("good").alias("good")).orderBy("bin").collect())
     # One good and one bad row at the ends keep probabilities off 0 and 1.
     bins = np.array([-1, *(row["bin"] for row in held), BINS + 1])
@@ -181,8 +184,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     described = keep(described, "statistics").withColumn("fold", F.coalesce(fold, F.lit(0)))
 
     known = labels.select(key, F.col(label).cast("double").alias("good")).where("good is not null")
-    known = known.dropDuplicates([key])
-    known = described.where("fold <> 0").join(known, key)
+    known = known.groupBy(key).agg(F.min("good").alias("good"), F.max("good").alias("most")).where("good = most")
+    known = described.where("fold <> 0").join(known.drop("most"), key)
     share = min(1.0, most_labelled / max(1, known.count()))
     sampled = F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20))
     rows = keep(known.where(sampled).select("statistics", "good", (F.col("fold") == 1).alias("calibrate"))

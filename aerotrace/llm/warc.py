@@ -12,7 +12,9 @@ Of pages with equal payloads, the one with the largest id is stored in full and
 the others are ``revisit`` records that refer to it.
 
 Defined results: a null html is an empty payload; a null url leaves out the
-target header.  Rows that repeat id and payload each give the same record.  An
+target header.  A page without an id has a record id without a number, is read back
+without one, and refers to an equal page that has an id.  Rows that repeat id and
+payload each give the same record.  An
 empty table gives no archives.  Only the named columns are read.
 """
 
@@ -55,7 +57,7 @@ def record(page: dict, crawl_time: str = CRAWL_TIME) -> bytes:
     headers = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <{ID}{page['page_id']}>",
+        f"WARC-Record-ID: <{ID}{'' if page['page_id'] is None else page['page_id']}>",
         f"WARC-Date: {crawl_time}",
         f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(page['digest'])).decode()}",
         f"WARC-Block-Digest: sha1:{base64.b32encode(hashlib.sha1(block).digest()).decode()}",
@@ -99,13 +101,13 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
     pages = pages.withColumn("digest", F.sha1("html"))
 
     # Sorts as id and digest do; the flipped sign bit puts negative ids first.
-    place = F.concat(F.lpad(F.hex(F.col("page_id").cast("long").bitwiseXOR(F.lit(-1 << 63))), 16, "0"), "digest")
-    pages = pages.withColumn("place", F.coalesce(place, F.lit("")))
+    number = F.lpad(F.hex(F.col("page_id").cast("long").bitwiseXOR(F.lit(-1 << 63))), 16, "0")
+    pages = pages.withColumn("place", F.concat(F.coalesce(number, F.lit("-")), "digest"))
     sizes = keep(pages.select("page_id", "digest", "place", (F.octet_length("html") + 1).alias("bytes")), "sizes")
 
     same = sizes.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("copies"))
     same = broadcast_if_small(keep(same.where("copies > 1").drop("copies"), "copied-payloads"))
-    refers_to = F.when(F.col("page_id") != F.col("latest"), F.col("latest"))
+    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("latest")), F.col("latest"))
     linked = pages.join(same, "digest", "left").withColumn("refers_to", refers_to)
 
     starts = range_starts(sizes.select("place", "bytes"), range_bytes)
@@ -157,14 +159,16 @@ def parse_archive(stream) -> list[dict]:
         block = stream.read(int(headers["Content-Length"]))
         stream.read(4)
         http, _, payload = block.partition(b"\r\n\r\n")
-        number = lambda name: int(headers[name].strip("<>").removeprefix(ID)) if name in headers else None
+        numbers = {name: headers.get(name, "").strip("<>").removeprefix(ID)
+                   for name in ("WARC-Record-ID", "WARC-Refers-To")}
+        page_id, refers_to = (int(number) if number else None for number in numbers.values())
         stated = headers["WARC-Payload-Digest"].removeprefix("sha1:")
         revisit = headers["WARC-Type"] == "revisit"
         if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != stated:
             raise ValueError(f"damaged payload in record {headers['WARC-Record-ID']}")
         length = int(http.lower().partition(b"content-length:")[2].split()[0]) if revisit else len(payload)
-        yield {"page_id": number("WARC-Record-ID"), "url": headers.get("WARC-Target-URI"),
-               "record_type": headers["WARC-Type"], "refers_to": number("WARC-Refers-To"),
+        yield {"page_id": page_id, "url": headers.get("WARC-Target-URI"),
+               "record_type": headers["WARC-Type"], "refers_to": refers_to,
                "payload_bytes": length, "payload_digest": stated, "payload": None if revisit else payload}
 
 

@@ -242,6 +242,15 @@ def test_archives_give_pages_back(spark, scratch):
     assert read_archives(spark, f"{scratch}/c").count() == 0
 
 
+def test_archives_of_pages_without_ids(spark, scratch):
+    pages = [(None, "http://a.example/", "<p>one</p>"), (None, None, "<p>two</p>"), (7, None, "<p>one</p>"), (None, None, None)]
+    write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), f"{scratch}/a")
+    found = {(row.page_id, row.payload_bytes, row.record_type, row.refers_to)
+             for row in read_archives(spark, f"{scratch}/a").collect()}
+    assert found == {(None, 10, "revisit", 7), (None, 10, "response", None), (7, 10, "response", None),
+                     (None, 0, "response", None)}
+
+
 def test_archives_split_clustered_ids(spark, scratch):
     """One far id must not put all others into one range."""
     ids = [-5, *range(100), 10 ** 12]

@@ -179,3 +179,19 @@ def test_quality_model_ignores_held_out_labels(spark):
     one, other = ({row.doc_id: row.score for row in score_quality(docs, given).collect()}
                   for given in (labels, wrong))
     assert one == pytest.approx(other, abs=1e-6)
+
+
+def test_quality_model_with_uneven_and_contradictory_labels(spark):
+    docs = spark.createDataFrame(
+        [(n, prose(n) if n % 2 else "##" + prose(n)) for n in range(200)], "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    calibrating = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    one_sided = labels.where(~calibrating | (F.col("quality") == 1))
+    scores = {row.doc_id: row.score for row in score_quality(docs, one_sided).collect()}
+    assert min(scores[n] for n in range(1, 200, 2)) > max(scores[n] for n in range(0, 200, 2))
+    # A document labelled both ways teaches nothing.
+    torn = labels.where("doc_id < 40")
+    both = labels.unionByName(torn.withColumn("quality", 1 - F.col("quality")))
+    one, other = ({row.doc_id: row.score for row in score_quality(docs, given).collect()}
+                  for given in (labels.where("doc_id >= 40"), both))
+    assert one == pytest.approx(other, abs=1e-6)
