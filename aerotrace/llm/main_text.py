@@ -9,15 +9,20 @@ Two kinds of evidence tell an article from what surrounds it:
     page.  So neither rules out a branch that holds the marked article or most of the
     page's text; the branches within are judged instead.
 *   What a site's pages have in common: the pages of a host are merged into one
-    style tree, whose nodes are the branches of a page by tag, class and place.  A
-    branch is important if its presentation (the order of its parts) and above all
-    its content differ from page to page, measured by entropy over the pages of the
-    host.  Branches that look and read alike everywhere are removed from each page.
-    A branch that holds most of a page's text is never removed, as a site may
-    publish one article many times.
+    style tree, whose nodes are the branches of a page by tag, class and place.  Two
+    entropies over the pages of the host make a branch important: that of its
+    presentation (the parts it has, in order) and that of its content (on how many
+    pages its words occur).  Menus, adverts and footers keep their shape, even if
+    their words change.  Unimportant branches are removed from each page.
 
-Statistics need enough pages, so hosts with fewer than ``LEAST_PAGES`` rely on the
-first kind alone.
+A part of an article may also have one shape everywhere.  So presentation counts only for
+branches beside the page's main branch, the smallest that holds most of its text, and
+outside a marked article; all others are judged by content.  A branch that holds most of a
+page's text is never removed, as a site may publish one article many times.
+
+A host with few pages says little about its branches.  Their importance is therefore
+averaged with that of the same branches on all hosts, which counts as much as
+``PRIOR_PAGES`` pages.
 
 Defined results: a null or empty html has an empty text.  Pages without a url
 form one host.  Repeated rows get equal texts.  An empty table gives no rows.  Of
@@ -40,8 +45,8 @@ from aerotrace.llm.words import text_slices
 from aerotrace.staging import keep
 
 LEAST_IMPORTANCE = 0.5
-CONTENT_WEIGHT = 0.9
-LEAST_PAGES = 10
+PRESENTATION_WEIGHT = 0.5
+PRIOR_PAGES = 10
 # Elements nested deeper belong to the branch around them.
 DEEPEST_BRANCH = 64
 BROADCAST_NODES = 100_000
@@ -104,7 +109,9 @@ class PageReader(HTMLParser):
         self.silent = 0
         self.parts: list[str] = []
         self.blocks: list[tuple] = []
+        # Of each branch: the tags of its parts, and the branches around it.
         self.orders: dict[int, list[str]] = {}
+        self.paths: dict[int, tuple] = {}
 
     def end_block(self):
         text = " ".join("".join(self.parts).split())
@@ -148,6 +155,7 @@ class PageReader(HTMLParser):
             node = xxhash.xxh64_intdigest(style) >> 1
             branches = (*branches, node)
             self.orders.setdefault(node, [])
+            self.paths[node] = branches
         self.silent += tag in NEVER_TEXT
         self.open.append((tag, branches, len(self.elements) - 1))
 
@@ -199,11 +207,37 @@ def judge_blocks(elements: list[Element], blocks: list[tuple]) -> list[tuple[boo
     return [judged[number] for _, _, number in blocks]
 
 
+def describe_branches(reader: PageReader, judged: list[tuple[bool, bool, bool]]) -> list[dict]:
+    """The style nodes of a page: a hash of the parts' order (``style``), the ``share`` of
+    the page's text, whether it lies ``beside`` the main branch, and hashes of its
+    ``words``, which are only needed of branches that hold less than half."""
+    held = dict.fromkeys(reader.orders, 0)
+    marked = set()
+    for (text, branches, _), (_, article, main) in zip(reader.blocks, judged):
+        for node in branches:
+            held[node] += len(text)
+        if article or main:
+            marked.update(branches)
+    total = sum(len(text) for text, _, _ in reader.blocks) or 1
+    most = [node for node, size in held.items() if 2 * size > total]
+    trunk = max(most, key=lambda node: len(reader.paths[node]), default=None)
+    words = {node: set() for node in held if 2 * held[node] <= total}
+    for text, branches, _ in reader.blocks:
+        minor = [words[node] for node in branches if node in words]
+        if minor:
+            found = {xxhash.xxh64_intdigest(word) >> 1 for word in text.split()}
+            for one in minor:
+                one |= found
+    return [{"node": node, "share": held[node] / total, "style": xxhash.xxh64_intdigest(" ".join(order)) >> 1,
+             "beside": trunk is not None and trunk not in reader.paths[node] and node not in marked,
+             "words": list(words.get(node, ()))}
+            for node, order in reader.orders.items()]
+
+
 def read_page(html: str | None) -> tuple[list[dict], list[dict]]:
     """A page's blocks and its style nodes, in page order.
 
-    ``main`` of a block is what the page itself says.  Each node has a hash of its
-    parts' order (``style``; repeats count once) and its ``share`` of the text.
+    ``main`` of a block is what the page itself says.
     """
     reader = PageReader()
     reader.feed(html or "")
@@ -214,19 +248,12 @@ def read_page(html: str | None) -> tuple[list[dict], list[dict]]:
     marked = next((mark for mark in (1, 2) if any(one[mark] and not one[0] for one in judged)), None)
     blocks = [{"text": text, "nodes": nodes, "main": not one[0] and (marked is None or one[marked])}
               for (text, nodes, _), one in zip(reader.blocks, judged)]
-    total = sum(len(block["text"]) for block in blocks) or 1
-    held = dict.fromkeys(reader.orders, 0)
-    for block in blocks:
-        for node in block["nodes"]:
-            held[node] += len(block["text"])
-    nodes = [{"node": node, "share": held[node] / total,
-              "style": xxhash.xxh64_intdigest(" ".join(t for t, last in zip(order, [None, *order]) if t != last)) >> 1}
-             for node, order in reader.orders.items()]
-    return blocks, nodes
+    return blocks, describe_branches(reader, judged)
 
 
 BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("nodes", pa.list_(pa.int64())), ("main", pa.bool_())]))
-NODES = pa.list_(pa.struct([("node", pa.int64()), ("share", pa.float64()), ("style", pa.int64())]))
+NODES = pa.list_(pa.struct([("node", pa.int64()), ("share", pa.float64()), ("style", pa.int64()),
+                            ("beside", pa.bool_()), ("words", pa.list_(pa.int64()))]))
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
@@ -242,28 +269,41 @@ def read_pages(pages: DataFrame) -> DataFrame:
     kind = pages.schema["page_id"].dataType.simpleString()
     return pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(read, (
         f"page_id {kind}, url string, host string, blocks array<struct<text:string,nodes:array<long>,main:boolean>>, "
-        "nodes array<struct<node:long,share:double,style:long>>"))
+        "nodes array<struct<node:long,share:double,style:long,beside:boolean,words:array<long>>>"))
 
 
-def unimportant_nodes(pages: DataFrame, least: float = LEAST_IMPORTANCE) -> DataFrame:
-    """``host`` and ``nodes``: the branches that its pages share."""
+def branch_importance(pages: DataFrame) -> DataFrame:
+    """``importance`` (0 to 1) of each ``node`` of each ``host``, leaving out those that hold
+    most of a page's text."""
     styles = pages.select("host", F.explode("nodes").alias("of")).groupBy("host", "of.node", "of.style").agg(
-        F.count("*").alias("pages"), F.sum("of.share").alias("share"))
+        F.count("*").alias("pages"), F.sum("of.share").alias("share"), F.sum(F.col("of.beside").cast("int")).alias("beside"))
+    total = F.sum("pages")
     # -sum(p log p) over styles held by k of m pages is log m - sum(k log k) / m.
-    presentation = styles.groupBy("host", "node").agg(
-        F.sum("pages").alias("pages"), (F.sum("share") / F.sum("pages")).alias("share"),
-        (F.log(F.sum("pages")) - F.sum(F.col("pages") * F.log("pages")) / F.sum("pages")).alias("entropy"),
-    ).where(F.col("pages") >= LEAST_PAGES).where("share < 0.5")
-
-    # A text on k of m pages says log k / log m of what a text on all pages does.
-    contents = F.array_distinct(F.flatten(F.transform("blocks", lambda block: F.transform(
-        block["nodes"], lambda node: F.struct(node.alias("node"), F.xxhash64(block["text"]).alias("content"))))))
-    content = (pages.select("host", F.explode(contents).alias("of")).groupBy("host", "of.node", "of.content")
-               .agg(F.count("*").alias("pages")).groupBy("host", "node").agg(F.avg(F.log("pages")).alias("alike")))
-    importance = ((1 - CONTENT_WEIGHT) * F.col("entropy") / F.log("pages")
-                  + CONTENT_WEIGHT * (1 - F.coalesce("alike", F.lit(0.0)) / F.log("pages")))
-    return (presentation.join(content, ["host", "node"], "left").where(importance < least)
-            .groupBy("host").agg(F.collect_list("node").alias("removed")))
+    shapes = styles.groupBy("host", "node").agg(
+        total.alias("pages"), (F.sum("beside") / total).alias("beside"), (F.sum("share") / total).alias("share"),
+        (F.log(total) - F.sum(F.col("pages") * F.log("pages")) / total).alias("entropy")).where("share < 0.5")
+
+    # A word on k of m pages says log k / log m less than one on a single page.
+    words = pages.select("host", F.explode("nodes").alias("of")).select("host", "of.node", F.explode("of.words").alias("word"))
+    alike = (words.groupBy("host", "node", "word").agg(F.count("*").alias("pages"))
+             .groupBy("host", "node").agg(F.avg(F.log("pages")).alias("alike")))
+
+    most = F.log("pages")
+    presentation, content = F.col("entropy") / most, 1 - F.coalesce("alike", F.lit(0.0)) / most
+    weight = PRESENTATION_WEIGHT * F.col("beside")
+    own = F.when(F.col("pages") > 1, weight * presentation + (1 - weight) * content).otherwise(0.0)
+    nodes = keep(shapes.join(alike, ["host", "node"], "left").select(
+        "host", "node", (F.col("pages") - 1).alias("seen"), own.alias("own")), "branches")
+    # One page alone shows no difference, so it counts for nothing.
+    anywhere = nodes.groupBy("node").agg((F.sum(F.col("seen") * F.col("own")) / F.nullif(F.sum("seen"), F.lit(0))).alias("anywhere"))
+    blended = (F.col("seen") * F.col("own") + PRIOR_PAGES * F.coalesce("anywhere", F.lit(1.0))) / (F.col("seen") + PRIOR_PAGES)
+    return nodes.join(anywhere, "node").select("host", "node", blended.alias("importance"))
+
+
+def unimportant_nodes(pages: DataFrame, least: float = LEAST_IMPORTANCE) -> DataFrame:
+    """``host`` and ``removed``: the branches that its pages share."""
+    return branch_importance(pages).where(F.col("importance") < least).groupBy("host").agg(
+        F.collect_list("node").alias("removed"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

@@ -278,13 +278,32 @@ def test_main_text_of_made_up_pages(spark):
         spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
     for number in range(43):
         article = f"First par&t {prose(number)} unbroken word"
-        # Without a marked article a page's title may count as its frame, and a
-        # site of few pages can't show what they share.
-        before = f"Titél {prose(number, 3)} " if number % 2 else "" if number < 40 else "Join our club "
+        # Without a marked article a page's title counts as its frame.
+        before = f"Titél {prose(number, 3)} " if number % 2 else ""
         assert found[number] == before + article
     assert (found[90], found[91], found[92], found[93], found[94]) == ("", "", "no markup <here", "cut", "")
 
 
+def test_style_tree_alone_removes_frames(spark):
+    """No name tells these made-up branches apart, and all their words change."""
+    def page(n):
+        links = "".join(f"<li>{prose(n * 9 + i, 1)}" for i in range(5))
+        parts = "".join(f"<p>{prose(n * 7 + i, 20)}</p>" for i in range(1 + n % 6))
+        return (f'<div class="a"><ul>{links}</ul></div><div class="b">{prose(n + 500, 4)}</div>'
+                f'<div class="c"><div class="d">{prose(n, 3)}</div>{parts}</div><div class="e">{prose(n + 900, 5)}</div>')
+
+    # The second host has a single page, so it depends on what others show.
+    pages = [(n, f"http://{'one' if n == 30 else 'many'}.example/{n}", page(n)) for n in range(31)]
+    found = {row.page_id: row.text for row in main_texts(
+        spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert found == {n: " ".join([prose(n, 3), *(prose(n * 7 + i, 20) for i in range(1 + n % 6))]) for n in range(31)}
+
+
+def test_lone_pages_keep_all_branches(spark):
+    pages = [(1, "http://one.example", "<div>alpha beta</div><div>gamma</div>")]
+    assert main_texts(spark.createDataFrame(pages, "page_id bigint, url string, html string")).first().text == "alpha beta gamma"
+
+
 @pytest.mark.parametrize("before, after", [
     ('<body class="single no-sidebar">', "</body>"),
     ('<body><div class="content with-sidebar">', "</div></body>"),
