@@ -9,12 +9,13 @@ Texts are compared by their sets of five-word shingles, in five steps:
     the second half of the rounds fills one given place each, so all fill
     whatever the set's size.  Two sets agree in a place with a chance equal to
     their similarity.
-3.  Bands of places become keys.  Sets that share a key are joined to the
-    smallest of them, and what hangs together is a group of candidates.
+3.  Bands of places become keys.  Sets that share a key are candidates and meet in the
+    group of the smallest of them.  Near copies share most keys, so they meet in a few
+    groups; texts that only chain together never meet.
 4.  Within a group all pairs are compared exactly on full sets, by what sets a
     text apart from the group's majority, which for near copies is little.  Only
-    as many links are returned as connect the same texts.  Very large groups are
-    compared in blocks on many workers.
+    as many links are returned as connect the same texts.  Large groups are split by
+    number and size of their sets, and each pair of parts is a task of its own.
 5.  The verified links' connected components are the result.
 
 Bands have as many places as let a pair of just the wanted similarity share no key
@@ -40,7 +41,9 @@ from aerotrace.staging import keep
 SKETCH_PLACES = 500
 MOST_MISSED = 2e-5
 PERCENT = 85
-BLOCK = 4000
+# A part of a group has about so many sets and shingles at most.
+PART_SETS = 4000
+PART_SHINGLES = 2_000_000
 
 UNFILLED = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -148,45 +151,55 @@ def connecting_links(sets: list[np.ndarray], percent: int, split: int = 0) -> li
     return links
 
 
+def candidate_groups(classes: DataFrame) -> DataFrame:
+    """``node``, ``n_shingles`` and ``hub``: each set in the groups of the smallest sets that
+    it shares a band with.  Any two sets that share a band have a group in common."""
+    banded = classes.select("node", "n_shingles", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("held")).where("held > 1")
+    return banded.join(shared, "band").groupBy("node", "hub").agg(F.max("n_shingles").alias("n_shingles"))
+
+
 def verified_links(groups: DataFrame, docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
-    """Exact links within each group of ``groups`` (``node``, ``component``)."""
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
-    blocks = F.ceil(F.col("members") / BLOCK)
-    placed = keep(groups.join(sizes, "component").select(
-        "node", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).alias("block")), "groups")
+    """Exact links within each group of ``groups``, as ``candidate_groups`` gives them."""
+    groups = keep(groups, "groups")
+    parts = groups.groupBy("hub").agg(F.greatest(
+        F.ceil(F.count("*") / PART_SETS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).alias("parts"))
+    place = F.struct("hub", "parts", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+    # A set has no more groups than bands, so its text is read once for all of them.
+    placed = keep(groups.join(parts, "hub").groupBy("node").agg(F.collect_list(place).alias("places")), "places")
     side = broadcast_if_small(placed)  # few documents resemble others
-    schema = "node long, component long, blocks long, block long, items array<long>"
 
     def read_sets(batches):
         for batch in batches:
             for part in text_slices(batch, text):
                 items = [one.view(np.int64) for one in shingle_sets(part.column(text))]
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(name) for name in ("node", "component", "blocks", "block")),
-                     pa.array(items, pa.list_(pa.int64()))], ["node", "component", "blocks", "block", "items"])
-
-    sets = (docs.select(F.col(key).alias("node"), text).join(side, "node")
-            .select("node", "component", "blocks", "block", text).mapInArrow(read_sets, schema))
-    # Block i meets block j in task (i, j), so each set goes to ``blocks`` tasks.
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    paired = sets.withColumn("other", other).select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "node", "items")
+                    [part.column("node"), part.column("places"), pa.array(items, pa.list_(pa.int64()))],
+                    ["node", "places", "items"])
+
+    sets = docs.select(F.col(key).alias("node"), text).join(side, "node").select("node", "places", text).mapInArrow(
+        read_sets, "node long, places array<struct<hub:long,parts:long,part:long>>, items array<long>")
+    # Part i meets part j in task (i, j), so each set goes to ``parts`` tasks.
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("place.parts") - 1))
+    paired = sets.select("node", "items", F.explode("places").alias("place")).select(
+        "node", "items", "place", other.alias("other")).select(
+        "place.hub", F.least("place.part", "other").alias("low"), F.greatest("place.part", "other").alias("high"),
+        "place.part", "node", "items")
 
     def compare(block: pa.Table) -> pa.Table:
         low, high = block["low"][0].as_py(), block["high"][0].as_py()
-        order = np.argsort(block["block"].to_numpy(), kind="stable")
+        order = np.argsort(block["part"].to_numpy(), kind="stable")
         block = block.take(order)
         nodes = block["node"].to_numpy()
         items = block["items"].combine_chunks()
         values, offsets = items.values.to_numpy().view(np.uint64), items.offsets.to_numpy()
         sets = [values[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-        split = int((block["block"].to_numpy() == low).sum()) if low != high else 0
+        split = int((block["part"].to_numpy() == low).sum()) if low != high else 0
         links = connecting_links(sets, percent, split) if low == high or 0 < split < len(sets) else []
         return pa.table({"a": pa.array([nodes[a] for a, _ in links], pa.int64()),
                          "b": pa.array([nodes[b] for _, b in links], pa.int64())})
 
-    return paired.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+    return paired.groupBy("hub", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -195,15 +208,8 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     links of ``percent`` similarity or more lead to."""
     described = keep(describe_sets(docs, key, text, percent), "sets")
     classes = keep(described.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min(key).alias("node"), F.min_by("bands", key).alias("bands")), "classes")
-
-    banded = classes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("held")).where("held > 1")
-    candidates = banded.join(shared, "band").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    groups = connected_components(candidates)
-    groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
-
-    components = connected_components(verified_links(groups, docs, key, text, percent))
+        F.min(key).alias("node"), F.max("n_shingles").alias("n_shingles"), F.min_by("bands", key).alias("bands")), "classes")
+    components = connected_components(verified_links(candidate_groups(classes), docs, key, text, percent))
     of_class = keep(classes.select("set_key", "node").join(components, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id")), "components")
     return described.select(key, "n_shingles", "set_key").join(of_class, "set_key", "left").select(

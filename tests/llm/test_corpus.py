@@ -77,10 +77,11 @@ def linked(texts, percent=85):
     return components(links, sets), {key: len(own) for key, own in sets.items()}
 
 
-@pytest.mark.parametrize("block", [4000, 15])
-def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
-    """Also with groups so large that they are compared in blocks."""
-    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+@pytest.mark.parametrize("sets, shingles", [(4000, 2_000_000), (15, 2_000_000), (4000, 2000)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, sets, shingles):
+    """Also with groups that are split for their many or their long texts."""
+    monkeypatch.setattr(near_duplicates, "PART_SETS", sets)
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", shingles)
     texts = [text for seed in range(4) for text in near_copies(seed, 60)] + [prose(n) for n in range(50, 80)]
     texts += [None, "", "one", "one", "One\ttwo", texts[5]]
     texts = dict(enumerate(texts))
@@ -92,6 +93,17 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     assert 40 < len(set(expected.values())) < len(texts) - 60
 
 
+def test_chained_texts_are_not_all_compared(spark):
+    """Each text shares 81% with the next one, so bands chain all 200."""
+    texts = {n: " ".join(f"w{n * 12 + i}" for i in range(120)) for n in range(200)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    sets = near_duplicates.describe_sets(docs, "doc_id", "text", 85).withColumnRenamed("doc_id", "node")
+    groups = near_duplicates.candidate_groups(sets).groupBy("hub").count().collect()
+    assert len(groups) > 50
+    assert sum(row["count"] * (row["count"] - 1) // 2 for row in groups) < 200 * 199 / 2 / 10
+    assert {row.component_id for row in near_duplicate_components(docs).collect()} == set(texts)
+
+
 def test_near_duplicates_from_a_lower_similarity(spark):
     """Two far changes in 120 words leave a similarity of 0.84."""
     texts = {}
