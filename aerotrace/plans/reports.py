@@ -8,9 +8,12 @@ them start from the current flights (one row per flight, latest version).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerotrace.operators import delays, flights as fl, pivot, traffic
-from aerotrace.sources.tables import load_airports, load_ontime
+from aerotrace.sources.sinks import sink_csv
+from aerotrace.sources.tables import load_airports, load_ontime, read_csv
+from aerotrace.staging import new_folder
 
 
 def current_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +117,18 @@ def airport_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.airport_totals(current_flight_rows(spark, tables_dir))
 
 
+def merged_airport_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish departures and arrivals per airport as two CSV tables with a header, and merge
+    them as read back.  An airport that only one of them lists gets a 0 for the other."""
+    flights = current_flight_rows(spark, tables_dir)
+    counts = []
+    for end in ("origin", "dest"):
+        path = new_folder(spark, f"{end}-counts")
+        sink_csv(flights.groupBy(F.col(end).alias("airport")).agg(F.count("*").alias(f"{end}_count")), path)
+        counts.append(read_csv(spark, path, f"airport string, {end}_count bigint"))
+    return traffic.repair_airport_totals(counts[0].join(counts[1], "airport", "full"))
+
+
 def airport_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.airport_locations(
         airport_totals(spark, tables_dir), load_airports(spark, tables_dir)
