@@ -39,7 +39,7 @@ INGEST_COLUMNS = ["year", "month", *[c for c in FLIGHT_COLUMNS]]
 
 def typed_flight_lines(raw: DataFrame) -> DataFrame:
     """Accepted lines, each once, typed (the ingested flights table)."""
-    return fl.distinct_lines(fl.good_lines(raw)).select(*INGEST_COLUMNS)
+    return fl.distinct_lines(fl.good_lines(raw), raw.count()).select(*INGEST_COLUMNS)
 
 
 def ingest_ontime(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -212,3 +212,10 @@ def test_a_large_month_is_written_by_several_tasks(spark, small_dir, scratch):
             spark.conf.unset(name)
     files = os.listdir(os.path.join(scratch, "t", "year=2015", "month=7"))
     assert sum(name.endswith(".parquet") for name in files) > 1
+
+
+def test_tasks_that_drop_repeated_lines_follow_the_number_of_lines(spark):
+    lines = spark.range(300).selectExpr("concat('otp_', id % 3) as src_file", "id as src_line", "'x' as carrier")
+    once = fl.distinct_lines(lines.union(lines), 40 * fl.LINES_PER_TASK)
+    assert once.count() == 300
+    assert once.rdd.getNumPartitions() > 40
