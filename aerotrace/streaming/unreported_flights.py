@@ -1,13 +1,14 @@
 """List scheduled flights that no on-time file has reported in time.
 
 Two streams meet: the timetable as it is published, and the on-time files as they
-arrive.  A scheduled flight waits in Spark's state for a file that reports it.  Files
-say which month they report, and the stream's clock follows them: when it has passed a
-flight's deadline, no file in time can come any more, and the flight is listed.
+arrive.  Both are counted per flight, so Spark's state holds one small row for a flight,
+however often it is reported.  Files say which month they report, and the stream's clock
+follows them: when it has passed a flight's deadline, no file in time can come any more,
+and a flight without a report is listed.
 
 The clock stays ``LATE_FILES`` behind the newest file, since files may arrive in any
-order within that time.  State holds only flights and reports between the clock and their
-deadline, whatever the age of the stream.  The slower of the two streams sets the clock, so
+order within that time.  State holds only flights whose deadline is ahead of the clock,
+whatever the age of the stream.  The slower of the two streams sets the clock, so
 the timetable must go on being published, and each part before its flights' deadlines.
 """
 
@@ -37,16 +38,23 @@ def unreported_flights(timetable: DataFrame, lines: DataFrame, late_files: str =
     """Stream of the flights of ``timetable`` (a stream with the columns of
     ``FLIGHT_KEY``) that ``lines`` (a stream of raw on-time lines) did not report by the
     month of their ``deadline``."""
-    month = F.trunc("fl_date", "month")
-    scheduled = timetable.select(
-        *FLIGHT_KEY,
-        F.add_months(month, MONTHS_IN_TIME).cast("timestamp").alias("deadline")).withWatermark("deadline", late_files)
-    reports = reports_of(lines).toDF(*(f"seen_{name}" for name in FLIGHT_KEY), "reported").withWatermark("reported", late_files)
-    same = [F.col(name) == F.col(f"seen_{name}") for name in FLIGHT_KEY]
-    in_time = [F.col("reported") >= F.col("deadline") - F.expr(f"interval {31 * MONTHS_IN_TIME} days"),
-               F.col("reported") <= F.col("deadline")]
-    return scheduled.join(reports, [*same, *in_time], "leftOuter").where("reported is null").select(
-        *FLIGHT_KEY, F.col("deadline").cast("date").alias("deadline"))
+    due = F.add_months(F.trunc("fl_date", "month"), MONTHS_IN_TIME).cast("timestamp")
+    # A file of the deadline itself is in time, so the clock has to pass it.
+    deadline = (due + F.expr("interval 1 millisecond")).alias("deadline")
+    scheduled = timetable.select(*FLIGHT_KEY, deadline).withWatermark("deadline", late_files)
+    reports = reports_of(lines).select("*", deadline, due.alias("due")).withWatermark("reported", late_files)
+    in_time = F.col("reported").between(
+        F.col("due") - F.expr(f"interval {31 * MONTHS_IN_TIME} days"), F.col("due"))
+    # A flight with an unknown part in its key is not known to be the reported one.
+    reports = reports.where(in_time).dropna(subset=FLIGHT_KEY)
+    flight = [*FLIGHT_KEY, "deadline"]
+    counted = scheduled.select(*flight, F.lit(1).alias("planned"), F.lit(0).alias("reports")).union(
+        reports.select(*flight, F.lit(0), F.lit(1))).groupBy(*flight).agg(
+        F.sum("planned").cast("int").alias("planned"), F.max("reports").alias("reports"))
+    # One row for each time that the timetable lists the flight.
+    return counted.where("reports = 0").select(
+        *FLIGHT_KEY, F.col("deadline").cast("date").alias("deadline"),
+        F.explode(F.array_repeat(F.lit(1), F.col("planned"))).alias("listed")).drop("listed")
 
 
 def start_unreported_flights(timetable: DataFrame, lines: DataFrame, root: str,

@@ -13,6 +13,7 @@ from aerotrace.schema import ONTIME_RAW_SCHEMA, ONTIME_TEXT_FIELDS
 from aerotrace.sources import sinks
 from aerotrace.sources.tables import load_ontime
 from aerotrace.streaming import ontime_stream as st
+from aerotrace.streaming.unreported_flights import start_unreported_flights
 from tests.compare import assert_same_rows
 
 
@@ -219,3 +220,19 @@ def test_tasks_that_drop_repeated_lines_follow_the_number_of_lines(spark):
     once = fl.distinct_lines(lines.union(lines), 40 * fl.LINES_PER_TASK)
     assert once.count() == 300
     assert once.rdd.getNumPartitions() > 40
+
+
+def test_the_watch_keeps_one_row_for_a_flight_however_often_reported(spark, scratch):
+    flights = spark.createDataFrame(
+        [("2015-01-05", "AA", number, "AAA") for number in range(3)],
+        "fl_date string, unique_carrier string, fl_num int, origin string").withColumn("fl_date", F.to_date("fl_date"))
+    flights.write.parquet(f"{scratch}/timetable")
+    reports = [_flight(number, "5.00", "otp_2015_01_000.csv") for number in (0, 1)] * 20
+    spark.createDataFrame(reports, ONTIME_RAW_SCHEMA).write.parquet(f"{scratch}/inbox")
+    query = start_unreported_flights(
+        spark.readStream.schema(flights.schema).parquet(f"{scratch}/timetable"),
+        spark.readStream.schema(ONTIME_RAW_SCHEMA).parquet(f"{scratch}/inbox"), scratch, available_now=True)
+    query.awaitTermination()
+    held = [sum(state["numRowsTotal"] for state in json.loads(progress.json)["stateOperators"])
+            for progress in query.recentProgress]
+    assert max(held) == 3
