@@ -3,6 +3,7 @@ plans stay on the JVM with pruned, filtered scans."""
 
 import json
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -190,6 +191,25 @@ def test_loads_in_any_order_keep_later_corrections(spark, scratch):
     assert held() == {1: 50.0, 2: 6.0, 3: 7.0, 4: 8.0}
 
 
+def test_a_load_sets_rejected_lines_apart_while_it_merges_the_others(spark, small_dir, scratch):
+    both_run = threading.Barrier(2, timeout=60)
+
+    class Merger(st.OntimeMerger):
+        def _quarantine(self, *lines):
+            both_run.wait()
+            super()._quarantine(*lines)
+
+        def _stage(self, *lines):
+            both_run.wait()
+            super()._stage(*lines)
+
+    raw = load_ontime(spark, small_dir)
+    folders = st.StreamFolders(os.path.join(scratch, "state"))
+    Merger(folders).merge(raw)
+    assert_same_rows(st.read_current_flights(spark, folders), ingest.current_flights(spark, small_dir).toPandas())
+    assert_same_rows(st.read_quarantine(spark, folders), fl.rejected_lines(raw).toPandas())
+
+
 def test_a_damaged_table_is_an_error_and_not_an_empty_one(spark, scratch):
     path = os.path.join(scratch, "flights")
     assert st.read_if_written(spark, path, st.STORED).count() == 0
