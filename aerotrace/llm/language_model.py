op10_language_model_scores: count a document's own n-grams in one step per block

Symptom: Python took most of the CPU time of scoring documents, 717 seconds per GB of input.
Evidence: A profile showed a separate sort for each document and n-gram size, three of seven for counts that were never read; then hashing words in 4 MB pieces that fall out of the cache, and slow byte-by-byte copies before compression.
Fix: A document's own repeats are counted for the whole block at once, only where answers are read, and only for n-grams the block holds more than once. Words are hashed in 64 KB pieces, and bytes are rearranged before compression in one fast copy. Hashes and scores stay the same.
Effect: at 0.6 GB of input CPU 706 -> 473 s, shuffle 2.31 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 7132 -> 5288 s, shuffle 27.40 -> 27.40 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 208 -> 208 MB; with hot keys, at 0.6 GB of input CPU 376 -> 256 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -49,7 +49,7 @@ TOTALS = "block long, size int, range long, totals binary"
 
 def pack(values: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on, which compresses well."""
-    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T))
 
 
 def unpack(packed: pa.BinaryScalar, kind: type) -> np.ndarray:
@@ -58,9 +58,9 @@ def unpack(packed: pa.BinaryScalar, kind: type) -> np.ndarray:
 
 
 class Grams:
-    """The n-grams of one size in a block: where each ends, which one it is, and
-    how often its own document holds it.  With ``parts``, the counts in other documents
-    of the n-grams one word shorter, only those of which both parts occur there."""
+    """The n-grams of one size in a block: where each ends, whose it is, and its hash.
+    With ``parts``, the counts in other documents of the n-grams one word shorter, only
+    those of which both parts occur there."""
 
     def __init__(self, owner: np.ndarray, words: np.ndarray, size: int, parts: np.ndarray | None = None):
         self.size, self.words = size, len(words)
@@ -68,20 +68,26 @@ class Grams:
         if parts is not None:
             within &= (parts[size - 1:] > 0) & (parts[size - 2: -1] > 0)
         self.ends = np.flatnonzero(within) + size - 1
-        self.keys, self.which, self.counts = np.unique(
-            sequence_hashes(words, size)[within], return_inverse=True, return_counts=True)
-        self.own = np.empty(len(self.ends), np.int64)
-        of = owner[self.ends]
-        for begin, end in zip(*(np.searchsorted(of, np.unique(of), side=side) for side in ("left", "right"))):
-            _, same, times = np.unique(self.which[begin:end], return_inverse=True, return_counts=True)
-            self.own[begin:end] = times[same]
+        self.owner = owner[self.ends]
+        self.hashes = sequence_hashes(words, size)[within]
+
+    def counted(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams in ascending order, and how often the block holds each."""
+        return np.unique(self.hashes, return_counts=True)
 
     def elsewhere(self, totals: pa.Table) -> np.ndarray:
         """For each word of the block, how often other documents hold the n-gram that ends there."""
+        keys, which, counts = np.unique(self.hashes, return_inverse=True, return_counts=True)
+        own = np.ones(len(which), np.int64)
+        # A document can only repeat what the block holds more than once.
+        repeated = np.flatnonzero(counts[which] > 1)
+        _, same, times = np.unique(
+            self.owner[repeated] * len(keys) + which[repeated], return_inverse=True, return_counts=True)
+        own[repeated] = times[same]
         answers = totals.filter(pc.equal(totals["size"], self.size)).sort_by("range")["totals"]
         corpus = np.concatenate([np.zeros(0, np.int64), *(unpack(one, np.uint64).astype(np.int64) for one in answers)])
         others = np.zeros(self.words, np.int64)
-        others[self.ends] = corpus[self.which] - self.own
+        others[self.ends] = corpus[which] - own
         return others
 
 
@@ -94,10 +100,11 @@ def packed_counts(block: int, grams: list[Grams], ranges: int) -> pa.Table:
     """A row for each size and range that the block has n-grams of."""
     rows = []
     for one in grams:
-        held, begins = np.unique(count_ranges(one.keys, ranges), return_index=True)
-        for number, begin, end in zip(held.tolist(), begins, [*begins[1:], len(one.keys)]):
-            rows.append((block, one.size, number, pack(np.diff(one.keys[begin:end], prepend=np.uint64(0))),
-                         pack(one.counts[begin:end].astype(np.uint32))))
+        keys, counts = one.counted()
+        held, begins = np.unique(count_ranges(keys, ranges), return_index=True)
+        for number, begin, end in zip(held.tolist(), begins, [*begins[1:], len(keys)]):
+            rows.append((block, one.size, number, pack(np.diff(keys[begin:end], prepend=np.uint64(0))),
+                         pack(counts[begin:end].astype(np.uint32))))
     kinds = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
     columns = list(zip(*rows)) or [[]] * 5
     return pa.table([pa.array(column, kind) for column, kind in zip(columns, kinds)],

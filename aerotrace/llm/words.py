@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 SHINGLE_WORDS = 5
 
-_CHUNK_BYTES = 1 << 22
+# Bytes hashed at once, few enough to stay in a core's cache.
+_CHUNK_BYTES = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SEQUENCE = np.uint64(0xD6E8FEB86659FD93)
@@ -90,7 +91,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         codes = _CODES[data[begin:end]]
         codes *= powers[: end - begin]
         hashes[low:high] = np.add.reduceat(codes, at) * inverses[at]
-    return np.searchsorted(offsets, starts, side="right") - 1, mix(hashes)
+    held = np.diff(np.searchsorted(starts, offsets))
+    return np.repeat(np.arange(len(held)), held), mix(hashes)
 
 
 def sequence_hashes(words: np.ndarray, width: int) -> np.ndarray:

@@ -9,18 +9,20 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aerotrace.llm import near_duplicates
 from aerotrace.llm.components import connected_components
-from aerotrace.llm.language_model import BACKOFF, corpus_scores
+from aerotrace.llm.language_model import BACKOFF, Grams, corpus_scores, first_counts, range_totals
 from aerotrace.llm.main_text import main_texts, read_page
 from aerotrace.llm.near_duplicates import connecting_links, near_duplicate_components, similarity_sketch
 from aerotrace.llm.packing import ByteTokenizer, cut_documents, fill_sequences, piece_lengths, read_tokenizer
 from aerotrace.llm.shards import write_shards
 from aerotrace.llm.warc import read_archives, write_archives
+from aerotrace.llm.words import word_hashes
 from tests.llm.rows import no_docs, odd_docs, prose
 
 
@@ -163,6 +165,28 @@ def test_language_scores_by_definition(spark):
     assert corpus_scores(odd_docs(spark)).count() == 11 and corpus_scores(no_docs(spark)).count() == 0
 
 
+def test_ngrams_of_a_document_itself_are_not_found_elsewhere():
+    texts = ["a b a b a b", None, "b a b c", "", "c c c c", "a b a b a b", "d", "d d"]
+    block = pa.table({"text": texts, "block": [3] * len(texts)})
+    counts = first_counts(block, "text", 2, 5)
+    totals = pa.concat_tables(range_totals(counts.slice(row, 1)) for row in range(len(counts)))
+    own = [(text or "").split() for text in texts]
+    for size in (1, 2):
+        grams = [Counter(zip(*(words[step:] for step in range(size)))) for words in own]
+        corpus = sum(grams, Counter())
+        expected = [corpus[gram] - held[gram] if len(gram) == size else 0 for words, held in zip(own, grams)
+                    for end in range(1, len(words) + 1) for gram in [tuple(words[max(0, end - size): end])]]
+        assert Grams(*word_hashes(block["text"]), size).elsewhere(totals).tolist() == expected
+
+
+def test_language_scores_of_repeated_and_missing_ids(spark):
+    rows = [(5, "a b a b"), (5, "a b a b"), (None, "a b a b"), (None, None), (6, "c c c")]
+    found = corpus_scores(spark.createDataFrame(rows, "doc_id bigint, text string"), block_bytes=8).collect()
+    scores = {(row.doc_id, row.n_words): row.score for row in found}
+    assert sorted((row.doc_id or 0, row.n_words) for row in found) == [(0, 0), (0, 4), (5, 4), (5, 4), (6, 3)]
+    assert scores[None, 0] is None and scores[None, 4] == pytest.approx(scores[5, 4])
+
+
 def test_shards_hold_every_row_once(spark, scratch):
     docs = spark.range(1003).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("é"), F.col("id").cast("int")).alias("text"))

@@ -41,6 +41,13 @@ def test_long_texts_cross_chunks():
     assert len(set(zip(own, hashes.tolist()))) == len(set(own))
 
 
+def test_words_longer_than_a_chunk():
+    long = "xy" * 150_000
+    owner, hashes = word_hashes(pa.array([f"a {long}", None, f"{long} a", "", long + "z"]))
+    assert owner.tolist() == [0, 0, 2, 2, 4]
+    assert hashes[1] == hashes[2] and hashes[0] == hashes[3] and len(set(hashes.tolist())) == 3
+
+
 def test_slices_keep_every_row():
     batch = pa.RecordBatch.from_pydict({"text": ["a" * 10, None, "b" * 30, "", "c"]})
     parts = [part["text"].to_pylist() for part in text_slices(batch, most_bytes=12)]
