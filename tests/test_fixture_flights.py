@@ -201,3 +201,37 @@ def test_unreadable_dates_are_quarantined_not_flights(spark):
     assert [(str(r.fl_date), r.src_file) for r in current] == [("2014-01-01", "otp_2014_01_000.csv")]
     reasons = sorted(r.reason for r in fl.rejected_lines(raw).collect())
     assert reasons == ["bad_date", "bad_date"]
+
+
+def _odd_lines(spark):
+    """Three days of two services, in versions, repeated and with missing keys."""
+    from aerotrace.schema import ONTIME_RAW_SCHEMA
+
+    place = ONTIME_TEXT_FIELDS.index
+    rows = []
+    for day in ("2014-01-01", "2014-01-02", "2014-01-03"):
+        for number in ("7", "8", "", None):
+            row = _line(0, (day, *EIGHT_FLIGHTS[0][1:]))
+            row[place("fl_num")] = number
+            row[place("crs_dep_time")], row[place("crs_arr_time")] = "0900", "1100"
+            rows.append(tuple(row) + ("otp_2014_01_000.csv", len(rows) + 2))
+            row[place("origin")] = None
+            rows.append(tuple(row) + ("otp_2014_01_000.csv", len(rows) + 2))
+    later = [row[:-2] + ("otp_2014_02_000.csv", row[-1]) for row in rows[:5]]
+    return spark.createDataFrame([*rows, *later, *later[:2], *rows[-2:]], ONTIME_RAW_SCHEMA)
+
+
+def _shuffle_sort(frame):
+    """The sort that comes before the first shuffle of the plan."""
+    lines = frame._jdf.queryExecution().executedPlan().toString().splitlines()
+    return [line for line in lines if " Sort [" in line][-1].split("Sort [")[1]
+
+
+def test_current_flight_table_is_shuffled_by_service(spark):
+    raw = _odd_lines(spark)
+    table = fl.current_flight_table(raw)
+    assert _shuffle_sort(table).startswith("fl_num")
+    rows = table.select("fl_date", "fl_num", "origin", "src_file", "src_line").collect()
+    # '' and null are one missing flight number, so a day has 3 flights for each origin.
+    assert len(rows) == 18 and sum(row.src_file == "otp_2014_02_000.csv" for row in rows) == 5
+    assert sorted(map(str, rows)) == sorted(map(str, fl.current_flights(raw).select(*rows[0].__fields__).collect()))
