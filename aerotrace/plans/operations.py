@@ -38,7 +38,7 @@ def broken_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def earliest_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How soon each airport can be reached from each other one, for every day."""
     return journeys.earliest_arrivals(fl.current_flights(load_ontime(spark, tables_dir), {
-        name: F.col(name) for name in ("crs_dep_time", "crs_arr_time")}))
+        name: F.col(name) for name in ("crs_dep_time", "crs_arr_time")}, key=fl.BY_SERVICE))
 
 
 def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:

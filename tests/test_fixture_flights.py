@@ -8,7 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from aerotrace.operators import delays, flights as fl, traffic
+from aerotrace.operators import delays, flights as fl, journeys, traffic
+from aerotrace.plans import operations
 from aerotrace.schema import ONTIME_TEXT_FIELDS
 from aerotrace.sources.tables import read_ontime_csv
 
@@ -235,3 +236,14 @@ def test_current_flight_table_is_shuffled_by_service(spark):
     # '' and null are one missing flight number, so a day has 3 flights for each origin.
     assert len(rows) == 18 and sum(row.src_file == "otp_2014_02_000.csv" for row in rows) == 5
     assert sorted(map(str, rows)) == sorted(map(str, fl.current_flights(raw).select(*rows[0].__fields__).collect()))
+
+
+def test_earliest_arrivals_are_shuffled_by_service(spark, tmp_path):
+    raw = _odd_lines(spark)
+    raw.write.parquet(str(tmp_path / "ontime.parquet"))
+    found = operations.earliest_arrivals(spark, str(tmp_path))
+    assert _shuffle_sort(found).startswith("fl_num")
+    times = {name: F.col(name) for name in ("crs_dep_time", "crs_arr_time")}
+    expected = journeys.earliest_arrivals(fl.current_flights(raw, times)).collect()
+    # Flights without an airport of departure are left out.
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected)) and len(expected) == 3
